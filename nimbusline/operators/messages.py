@@ -64,9 +64,8 @@ def flatten_observation(decoded: DataFrame, keep: tuple[str, ...] = ("seq",)) ->
 
     A payload that is not a JSON object gives a row of nulls.
     """
-    v = F.col("value")
-    d = F.from_json(v, OBSERVATION)
-    return decoded.select(*keep, *[_path(d, path).alias(name) for path, name in MESSAGE_FIELDS])
+    parsed = decoded.select(*keep, F.from_json(F.col("value"), OBSERVATION).alias("_data"))
+    return flatten_payload(parsed, "_data", keep)
 
 
 def explode_conditions(flat: DataFrame) -> DataFrame:

@@ -28,15 +28,21 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("seq",)) -> Da
     return messages.select(*keep, F.col("value").cast("string").alias("value"))
 
 
-def parse_observations(decoded: DataFrame, keep: tuple[str, ...] = ("seq",)) -> DataFrame:
+def parse_payload(text: Column) -> Column:
     """Parse payload text against the fixed nested schema, permissively.
 
-    ``data`` is null unless the text is a JSON object.  A wrongly typed field
-    becomes null and the rest of the record survives; unknown keys are
-    ignored.
+    Null unless the text is one complete JSON object: Spark's permissive
+    parser would otherwise return the fields read before a cut-off, so a
+    truncated payload could still yield conditions.  Within an object, a
+    wrongly typed field becomes null and the rest of the record survives;
+    unknown keys are ignored.
     """
-    v = F.col("value")
-    return decoded.select(*keep, F.when(is_json_object(v), F.from_json(v, OBSERVATION)).alias("data"))
+    return F.when(is_json_object(text), F.from_json(text, OBSERVATION))
+
+
+def parse_observations(decoded: DataFrame, keep: tuple[str, ...] = ("seq",)) -> DataFrame:
+    """Payload text parsed into the nested ``data`` struct (see ``parse_payload``)."""
+    return decoded.select(*keep, parse_payload(F.col("value")).alias("data"))
 
 
 def is_json_object(text: Column) -> Column:
@@ -60,11 +66,12 @@ def flatten_payload(parsed: DataFrame, data: str = "data", keep: tuple[str, ...]
 
 
 def flatten_observation(decoded: DataFrame, keep: tuple[str, ...] = ("seq",)) -> DataFrame:
-    """Parse and flatten in one projection, so the payload is parsed once.
+    """Parse and flatten: the payload is parsed once into a struct column
+    and the fields are selected from it.
 
     A payload that is not a JSON object gives a row of nulls.
     """
-    parsed = decoded.select(*keep, F.from_json(F.col("value"), OBSERVATION).alias("_data"))
+    parsed = decoded.select(*keep, parse_payload(F.col("value")).alias("_data"))
     return flatten_payload(parsed, "_data", keep)
 
 
@@ -123,21 +130,19 @@ def reject_reason(value: Column, weather: Column) -> Column:
     """Why a record gives no flat row, or null when it gives at least one.
 
     ``value`` is the payload text and ``weather`` its parsed condition array.
-    Whether a record is rejected follows from the parsed array alone, exactly
-    as the explode decides; the object test only names the reason.
+    A record is rejected exactly when the explode gives it no row.
     """
     return (
         F.when(value.isNull(), F.lit(NULL_VALUE))
-        .when(F.coalesce(F.size(weather), F.lit(-1)) > 0, F.lit(None).cast("string"))
         .when(~is_json_object(value), F.lit(NOT_AN_OBJECT))
-        .otherwise(F.lit(NO_CONDITIONS))
+        .when(F.coalesce(F.size(weather), F.lit(-1)) <= 0, F.lit(NO_CONDITIONS))
     )
 
 
 def classify_messages(messages: DataFrame) -> DataFrame:
     """Every topic record with ``reason``, null for records that yield rows."""
     text = F.col("value").cast("string")
-    weather = F.from_json(text, OBSERVATION).getField("weather")
+    weather = parse_payload(text).getField("weather")
     return messages.withColumn("reason", reject_reason(text, weather))
 
 

@@ -5,11 +5,14 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
+_shipped: set[str] = set()
+
 
 def pin_utc(spark: SparkSession) -> None:
     """Read and write times in UTC, whatever the host zone.
@@ -57,3 +60,27 @@ def run_dir(spark: SparkSession, label: str) -> str:
     if "://" not in base:
         base = base.removeprefix("file:")
     return os.path.join(base, f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers on every executor.
+
+    Steps that run Python on the executors (stateful stream steps, fetches)
+    pickle functions by reference to this package.  When it is not installed
+    there, a zip of it is added to the application once, in the shared folder.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _shipped:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    target = run_dir(spark, "pyfiles")
+    os.makedirs(target, exist_ok=True)
+    archive = os.path.join(target, "nimbusline.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    sc.addPyFile(archive)
+    _shipped.add(sc.applicationId)

@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from nimbusline.plans.acquire import RETRY_ATTEMPTS, SERVICE_URL
+from nimbusline.session import ship_package
 
 # Pause after a failed call, in seconds.
 RETRY_DELAY = 5.0
@@ -93,6 +94,7 @@ def fetch_observations(
     """
     if fetcher is None:
         raise ValueError("a fetch function must be provided")
+    ship_package(locations.sparkSession)
     rows = locations.select("location_id", locations[city_column].alias("city"))
     if concurrency:
         rows = rows.repartition(concurrency)

@@ -54,23 +54,27 @@ def ensure_table(spark: SparkSession, name: str, path: str, like: DataFrame, par
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet{parts} LOCATION '{path}'")
 
 
-def _clustered_for_write(df: DataFrame, partition_by: Sequence[str], within: Sequence[str]) -> DataFrame:
-    """Range-partition by the folder column (then ``within``) so each task
-    writes a few contiguous folders instead of one file per folder; sampling
-    the range bounds splits a hot day across tasks."""
-    if not partition_by:
-        return df
-    return df.repartitionByRange(*[F.col(c).asc_nulls_last() for c in [*partition_by, *within]])
-
-
 def write_table(
     df: DataFrame,
     path: str,
     mode: str,
     partition_by: Sequence[str] = (),
-    cluster_within: Sequence[str] = ("id",),
+    cluster_by: Sequence[str] = (),
 ) -> None:
-    writer = _clustered_for_write(df, partition_by, cluster_within).write.format("parquet").mode(mode)
+    """Write Parquet files at ``path``.
+
+    ``partition_by`` makes one folder per value; rows are range-partitioned
+    by those columns first, so each task writes a few contiguous folders
+    instead of one file per folder, and sampled range bounds split a busy
+    day across tasks.  ``cluster_by`` range-partitions and sorts the rows
+    without folders: every file then covers a narrow range of those columns,
+    and Parquet statistics let readers skip files outside a filter.
+    """
+    order = [*partition_by, *cluster_by]
+    if order:
+        cols = [F.col(c).asc_nulls_last() for c in order]
+        df = df.repartitionByRange(*cols).sortWithinPartitions(*cols)
+    writer = df.write.format("parquet").mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
@@ -170,6 +174,11 @@ def quarantine_bad_messages_job(spark: SparkSession, tables_dir: str) -> DataFra
 # --------------------------------------------------------------------- tables
 
 
+# The keyed table is clustered by day, then station: date-range reports skip
+# files by their statistics, without a folder per day.
+KEYED_CLUSTER = (PARTITION_COLUMN, "id")
+
+
 def ingest_batch(
     spark: SparkSession,
     messages: DataFrame,
@@ -179,33 +188,34 @@ def ingest_batch(
 ) -> DataFrame:
     """Backfill topic records into the keyed observation table.
 
-    The table is created if absent, then rewritten with one row per key: the
+    The table is created if absent, then written with one row per key: the
     highest ``seq``, then the lowest ``pos``, over the records and whatever
     the table held before.  Returns the table's content afterwards.
     """
     rows = celsius_rows(messages)
     if name:
-        ensure_table(spark, name, path, rows, [PARTITION_COLUMN])
+        ensure_table(spark, name, path, rows)
     existing = _existing(spark, path)
     if existing is not None:
-        rows = rows.unionByName(existing)
         staged = path.rstrip("/") + "-next"
-        write_table(last_write_wins(rows, keys=keys), staged, "overwrite", [PARTITION_COLUMN])
-        keyed = read_keyed(spark, staged)
-        write_table(keyed, path, "overwrite", [PARTITION_COLUMN])
+        write_table(last_write_wins(rows.unionByName(existing), keys=keys), staged, "overwrite", cluster_by=KEYED_CLUSTER)
+        write_table(read_keyed(spark, staged), path, "overwrite")
     else:
-        write_table(last_write_wins(rows, keys=keys), path, "overwrite", [PARTITION_COLUMN])
+        write_table(last_write_wins(rows, keys=keys), path, "overwrite", cluster_by=KEYED_CLUSTER)
     if name:
         spark.sql(f"REFRESH TABLE {name}")
     return read_keyed(spark, path)
 
 
 def _existing(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path)
-    except Exception:
+    """The table's current rows, or None when it holds no files yet."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jvm_path) or not any(
+        not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(jvm_path)
+    ):
         return None
-    return df.select(*KEYED_COLUMNS)
+    return spark.read.parquet(path).select(*KEYED_COLUMNS)
 
 
 def ingest_messages_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from nimbusline.functions.convert import clock_text
 from nimbusline.operators.messages import is_json_object
 from nimbusline.schema import REQUIRED_PATHS
 from nimbusline.session import prepare
-from nimbusline.sources.tables import API_RESPONSES, LOCATIONS, read_table
+from nimbusline.sources.tables import API_RESPONSES, LOCATIONS, read_table, spread
 
 # The weather service's current-conditions address, and the image address
 # around an icon code.
@@ -61,7 +61,7 @@ _PRESENCE = T.StructType(
 
 def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
-    return read_table(spark, tables_dir, API_RESPONSES)
+    return spread(read_table(spark, tables_dir, API_RESPONSES), "response_id")
 
 
 def _required_value(p: Column, path: str) -> Column:

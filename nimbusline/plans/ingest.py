@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nimbusline.operators.keyed import last_write_wins, merge_history, upsert
@@ -29,14 +29,14 @@ from nimbusline.operators.messages import (
 )
 from nimbusline.schema import DEFAULT_KEYS, FLAT_WITH_ORDER, KEYED_COLUMNS
 from nimbusline.session import prepare, run_dir
-from nimbusline.sources.tables import MESSAGES, READINGS, read_table
+from nimbusline.sources.tables import MESSAGES, READINGS, read_table, spread
 
 PARTITION_COLUMN = "obs_date"
 
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
-    return read_table(spark, tables_dir, MESSAGES)
+    return spread(read_table(spark, tables_dir, MESSAGES), "seq")
 
 
 def _table_name(label: str, path: str) -> str:
@@ -141,11 +141,12 @@ def reject_summary(messages: DataFrame) -> DataFrame:
     """
     classified = classify_messages(messages).select("reason")
     per_reason = classified.groupBy("reason").agg(F.count(F.lit(1)).alias("n"))
-    total = per_reason.agg(F.sum("n").alias("_total"))
+    # At most one row per reason plus one for accepted records: the total
+    # over this tiny table is a window over a handful of rows.
+    total = F.sum("n").over(Window.partitionBy())
     return (
-        per_reason.crossJoin(F.broadcast(total))
+        per_reason.select("reason", "n", (F.col("n") / total).cast("double").alias("share"))
         .where(F.col("reason").isNotNull())
-        .select("reason", "n", (F.col("n") / F.col("_total")).cast("double").alias("share"))
     )
 
 
@@ -273,7 +274,7 @@ def upsert_keyed_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     path = run_dir(spark, "upserted")
     write_table(read_table(spark, tables_dir, READINGS).select(*FLAT_WITH_ORDER), path, "overwrite")
-    new = with_celsius(flat_rows(read_table(spark, tables_dir, MESSAGES)))
+    new = with_celsius(flat_rows(_messages(spark, tables_dir)))
     return upsert_keyed_table(spark, path, new)
 
 
@@ -281,5 +282,5 @@ def merge_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A new topic scan appended to the stored history; history rows win."""
     prepare(spark)
     history = read_table(spark, tables_dir, READINGS)
-    new = with_celsius(flat_rows(read_table(spark, tables_dir, MESSAGES)))
+    new = with_celsius(flat_rows(_messages(spark, tables_dir)))
     return merge_history(history, new, FLAT_WITH_ORDER)

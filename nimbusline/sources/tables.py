@@ -29,6 +29,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition a table by ``key`` when it arrives in fewer splits than
+    the cluster has task slots.
+
+    Parsing JSON payloads is the CPU-heavy step of ingest; a table stored as
+    one small file or one row group would otherwise be parsed by one task.
+    A large input already arrives in many splits and is left as it is.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots, key)
+
+
 def table_scan(spark: SparkSession, tables_dir: str, name: str = READINGS) -> DataFrame:
     """Every row and column of the stored observation log, in stored order.
 

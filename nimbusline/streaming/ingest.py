@@ -1,7 +1,7 @@
 """Streaming ingest: topic records to the observation log, without end.
 
 The same parse, flatten, explode and Celsius steps as the batch ingest run
-on each micro-batch.  Rows are appended to a date-partitioned Parquet log
+on each micro-batch.  Rows are appended to a Parquet log
 through Spark's exactly-once file sink; the keyed table is that log read
 through last write wins, so the highest ``seq`` of a key wins whichever
 trigger brought it.  Progress lives in a caller-given checkpoint folder: the
@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from nimbusline.operators.keyed import last_write_wins
 from nimbusline.operators.messages import celsius_rows, flat_rows, quarantine, with_celsius
-from nimbusline.plans.ingest import PARTITION_COLUMN, read_keyed
+from nimbusline.plans.ingest import read_keyed
 from nimbusline.schema import DEFAULT_KEYS, FLAT_WITH_ORDER
 from nimbusline.session import prepare, run_dir
 from nimbusline.sources.tables import MESSAGES, table_path
@@ -43,16 +43,20 @@ def start_ingest(
     available_now: bool = False,
     interval: str | None = None,
     query_name: str | None = None,
+    partition_by: tuple[str, ...] = (),
 ) -> StreamingQuery:
     """Append every flat Celsius row of the stream to the log at
-    ``log_path``, partitioned by ``obs_date``."""
-    writer = (
-        celsius_rows(stream)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .partitionBy(PARTITION_COLUMN)
-        .option("checkpointLocation", checkpoint)
-    )
+    ``log_path``.
+
+    Each trigger's files hold the few minutes of readings it brought, so the
+    files' ``obs_date`` statistics already let date-range readers skip them;
+    ``partition_by=("obs_date",)`` adds a folder per day, at the price of one
+    file per day and task in a trigger that backfills a long history.
+    """
+    writer = celsius_rows(stream).writeStream.format("parquet").outputMode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer = writer.option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
     return with_trigger(writer, available_now, interval).start(log_path)

@@ -155,6 +155,28 @@ def fetch_with_retry_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fetch_with_retry(_responses(spark, tables_dir))
 
 
+def poll_outcomes(responses: DataFrame, budget: int = RETRY_ATTEMPTS) -> DataFrame:
+    """Per location: polls, polls answered at the first try, polls that
+    needed a retry and still succeeded, failed polls, and the failed share.
+
+    Tells which places the service answers badly, from the fetch log alone.
+    """
+    polls = fetch_with_retry(responses, budget)
+    ok = F.col("response_id").isNotNull()
+    return polls.groupBy("location_id").agg(
+        F.count(F.lit(1)).alias("n_polls"),
+        F.count(F.when(ok & (F.col("attempts") == 1), True)).alias("n_first_try"),
+        F.count(F.when(ok & (F.col("attempts") > 1), True)).alias("n_retried"),
+        F.count(F.when(~ok, True)).alias("n_failed"),
+        (F.count(F.when(~ok, True)) / F.count(F.lit(1))).cast("double").alias("failed_share"),
+    )
+
+
+def poll_outcomes_by_location_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Retry and failure counts of every location's recorded polls."""
+    return poll_outcomes(_responses(spark, tables_dir))
+
+
 def stamp_ingest_time(responses: DataFrame) -> DataFrame:
     """The request clock as dt text to the second, for every 200 reply."""
     return responses.where(F.col("http_status") == 200).select(

@@ -420,6 +420,48 @@ def summary_for_date_range_job(
     return summary_for_date_range(_readings(spark, tables_dir), start, end)
 
 
+def hourly_station_averages(log: DataFrame, by: Sequence[str] = STATION) -> DataFrame:
+    """Per station and UTC hour: readings, readings with a temperature, and
+    mean, minimum and maximum rounded Celsius (null without temperatures)."""
+    rows = keyed_rows(log, cols=[*by, "dt", "seq", "pos", "temp_celsius"])
+    cents = hundredths("temp_celsius")
+    return (
+        rows.withColumn("obs_hour", F.date_trunc("hour", F.col("event_time")))
+        .groupBy(*by, "obs_hour")
+        .agg(
+            F.count(F.lit(1)).alias("n_obs"),
+            F.count(cents).alias("n_temps"),
+            mean_of_hundredths(cents).alias("avg_temp_celsius"),
+            (F.min(cents) / F.lit(100.0)).alias("min_temp_celsius"),
+            (F.max(cents) / F.lit(100.0)).alias("max_temp_celsius"),
+        )
+    )
+
+
+def hourly_station_averages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station and UTC hour: count, mean, minimum and maximum Celsius."""
+    return hourly_station_averages(_readings(spark, tables_dir))
+
+
+def station_freshness(log: DataFrame, by: Sequence[str] = STATION) -> DataFrame:
+    """Per station: its newest reading time, the newest reading time of any
+    station, and how many seconds it lags behind.  A station that stopped
+    reporting shows a growing lag.
+
+    The overall newest time is a one-row aggregate, broadcast to every
+    station row.
+    """
+    extent = time_extent(log, by).select(*by, "last_time")
+    newest = extent.agg(F.max("last_time").alias("overall_last_time"))
+    lag = F.unix_seconds(F.col("overall_last_time")) - F.unix_seconds(F.col("last_time"))
+    return extent.crossJoin(F.broadcast(newest)).select(*by, "last_time", "overall_last_time", lag.alias("lag_seconds"))
+
+
+def station_freshness_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each station's newest reading lags behind the newest overall."""
+    return station_freshness(_readings(spark, tables_dir))
+
+
 # ---------------------------------------------------------------------- audits
 
 
@@ -699,3 +741,25 @@ SELECT id, CASE WHEN k IS NULL THEN NULL ELSE
 FROM c
 """
 )
+
+HOURLY_STATION_AVERAGES_SQL = (
+    "WITH "
+    + _KEPT_SQL
+    + r"""
+SELECT id, date_trunc('hour', event_time) AS obs_hour, count(*) AS n_obs, count(cents) AS n_temps,
+  sum(cents) / (count(cents) * 100.0) AS avg_temp_celsius,
+  min(cents) / 100.0 AS min_temp_celsius, max(cents) / 100.0 AS max_temp_celsius
+FROM rep GROUP BY id, date_trunc('hour', event_time)
+"""
+)
+
+STATION_FRESHNESS_SQL = (
+    "WITH "
+    + _KEPT_SQL
+    + r""",
+ext AS (SELECT id, max(event_time) AS last_time FROM rep GROUP BY id)
+SELECT id, last_time, (SELECT max(last_time) FROM ext) AS overall_last_time,
+  CAST(epoch((SELECT max(last_time) FROM ext)) - epoch(last_time) AS BIGINT) AS lag_seconds
+FROM ext
+"""
+)

@@ -157,3 +157,24 @@ def test_fetch_with_stub_fetchers(spark):
     assert {json.loads(r.value)["name"] for r in again.collect()} == {"up", "slow town", "down town"}
     with pytest.raises(ValueError):
         fetch_observations(locations, None)
+
+
+def test_poll_outcomes(spark, sf001):
+    from nimbusline.plans.acquire import poll_outcomes
+
+    df = spark.read.parquet(os.path.join(sf001, "api_responses.parquet"))
+    polls = fetch_with_retry(df).collect()
+    want = defaultdict(lambda: [0, 0, 0, 0])
+    for p in polls:
+        w = want[p.location_id]
+        w[0] += 1
+        if p.response_id is None:
+            w[3] += 1
+        elif p.attempts == 1:
+            w[1] += 1
+        else:
+            w[2] += 1
+    got = {r.location_id: [r.n_polls, r.n_first_try, r.n_retried, r.n_failed] for r in poll_outcomes(df).collect()}
+    assert got == dict(want)
+    for r in poll_outcomes(df).collect():
+        assert r.failed_share == pytest.approx(r.n_failed / r.n_polls)

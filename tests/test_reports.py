@@ -36,6 +36,8 @@ CASES = {
     "corrections_audit": (R.corrections_audit_job, R.CORRECTIONS_AUDIT_SQL),
     "late_readings": (R.late_readings_job, R.LATE_READINGS_SQL),
     "dt_key_collisions": (R.dt_key_collisions_job, R.DT_KEY_COLLISIONS_SQL),
+    "hourly_station_averages": (R.hourly_station_averages_job, R.HOURLY_STATION_AVERAGES_SQL),
+    "station_freshness": (R.station_freshness_job, R.STATION_FRESHNESS_SQL),
 }
 
 

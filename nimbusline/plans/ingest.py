@@ -227,7 +227,8 @@ def ingest_messages_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def keyed_sink_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Flat rows stored as the original store keeps them: keyed by dt alone."""
+    """Flat rows in a table keyed by dt alone, where a later write of the same
+    second replaces the earlier one, whichever station sent it."""
     messages = _messages(spark, tables_dir)
     path = run_dir(spark, "dt_keyed")
     return ingest_batch(spark, messages, path, _table_name("dt_keyed", path), keys=("dt",))

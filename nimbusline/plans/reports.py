@@ -348,8 +348,8 @@ def serve_station_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return serve_station_summary(_readings(spark, tables_dir))
 
 
-def serve_reference_series(log: DataFrame) -> DataFrame:
-    """The original single series: keyed by dt alone across all stations.
+def single_series_summary(log: DataFrame) -> DataFrame:
+    """One series across all stations, keyed by dt alone.
 
     One global aggregate; each task reduces its rows before the final merge.
     """
@@ -373,9 +373,10 @@ def serve_reference_series(log: DataFrame) -> DataFrame:
     )
 
 
-def serve_reference_series_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One series over all readings keyed by dt alone, as the original page."""
-    return serve_reference_series(_readings(spark, tables_dir))
+def single_series_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One series over all readings keyed by dt alone, with latest value, mean
+    and time range."""
+    return single_series_summary(_readings(spark, tables_dir))
 
 
 def daily_station_averages(log: DataFrame, by: Sequence[str] = STATION) -> DataFrame:
@@ -519,7 +520,7 @@ def dt_key_collisions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dt_key_collisions(_readings(spark, tables_dir))
 
 
-# -------------------------------------------------- reference SQL (DuckDB)
+# ----------------------------------------------- the same reports in DuckDB
 
 # Report rows in DuckDB: last write wins per (id, dt), dt parsed when it has
 # exactly the stored form, rounded Celsius in whole hundredths.
@@ -627,7 +628,7 @@ GROUP BY id
 """
 )
 
-REFERENCE_SERIES_SQL = r"""
+SINGLE_SERIES_SQL = r"""
 WITH kept AS (
   SELECT * FROM weather_readings
   QUALIFY row_number() OVER (PARTITION BY dt ORDER BY seq DESC, pos ASC) = 1

@@ -156,8 +156,8 @@ STORED_COLUMNS: list[str] = ["seq", "pos", "id"] + [c for c in FLAT_COLUMNS if c
 # Keyed table rows: flat rows with their parsed time and UTC day.
 KEYED_COLUMNS: list[str] = FLAT_WITH_ORDER + ["event_time", "obs_date"]
 
-# Default row identity and grouping.  The original store keyed on dt alone;
-# ``("dt",)`` reproduces that.
+# Default row identity and grouping.  ``("dt",)`` keys on the second alone,
+# as a store with dt as its whole key does.
 DEFAULT_KEYS: tuple[str, ...] = ("id", "dt")
 STATION: tuple[str, ...] = ("id",)
 

@@ -9,7 +9,7 @@ from nimbusline.plans.reports import (
     dt_key_collisions,
     late_readings,
     latest_observation,
-    serve_reference_series,
+    single_series_summary,
     serve_station_summary,
     temperature_trend,
 )
@@ -77,7 +77,7 @@ def test_shared_second_and_dt_key(spark):
     rows = [(1, 7, "2026-03-01 10:00:00", 10.0, 1), (2, 8, "2026-03-01 10:00:00", 30.0, 1)]
     log = _log(spark, rows)
     assert serve_station_summary(log).count() == 2
-    series = serve_reference_series(log).first()
+    series = single_series_summary(log).first()
     assert series.n_obs == 1 and series.latest_id == 8 and series.latest_temp_celsius == 30.0
     collisions = dt_key_collisions(log).first()
     assert (collisions.n_stations, list(collisions.stations)) == (2, [7, 8])

@@ -29,7 +29,7 @@ CASES = {
     "sun_times": (R.sun_times_job, R.SUN_TIMES_SQL),
     "average_label": (R.average_label_job, R.AVERAGE_LABEL_SQL),
     "serve_station_summary": (R.serve_station_summary_job, R.STATION_SUMMARY_SQL),
-    "serve_reference_series": (R.serve_reference_series_job, R.REFERENCE_SERIES_SQL),
+    "serve_reference_series": (R.single_series_summary_job, R.SINGLE_SERIES_SQL),
     "daily_station_averages": (R.daily_station_averages_job, R.DAILY_STATION_AVERAGES_SQL),
     "summary_for_date_range": (R.summary_for_date_range_job, R.SUMMARY_FOR_DATE_RANGE_SQL),
     "station_trend_for_city": (R.station_trend_for_city_job, R.STATION_TREND_FOR_CITY_SQL),
@@ -94,7 +94,7 @@ def test_station_summary_empty_input(spark, sf001):
     out = R.serve_station_summary(log)
     assert out.count() == 0
     assert out.columns == ["id", "n_obs", "avg_temp_celsius", "latest_temp_celsius", "first_time", "last_time"]
-    assert R.serve_reference_series(log).count() == 0
+    assert R.single_series_summary(log).count() == 0
     assert R.newest_row(log).count() == 0
 
 

@@ -17,6 +17,7 @@ from nimbusline.schema import CONDITION_FIELDS, FLAT_COLUMNS, FLAT_WITH_ORDER, M
 NULL_VALUE = "null_value"
 NOT_AN_OBJECT = "not_an_object"
 NO_CONDITIONS = "no_conditions"
+REJECT_REASONS = (NULL_VALUE, NOT_AN_OBJECT, NO_CONDITIONS)
 
 
 def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("seq",)) -> DataFrame:

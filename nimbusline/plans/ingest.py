@@ -11,11 +11,12 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nimbusline.operators.keyed import last_write_wins, merge_history, upsert
 from nimbusline.operators.messages import (
+    REJECT_REASONS,
     celsius_rows,
     classify_messages,
     decode_messages,
@@ -136,17 +137,22 @@ def encode_observations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reject_summary(messages: DataFrame) -> DataFrame:
     """Rejected records per reason with their share of all records.
 
-    One pass: every record is classified, and the total and per-reason
-    counts come from the same partial aggregation.
+    One global aggregation counts all records and each reason at once (each
+    task reduces its records to one row first); the counts are then turned
+    into one row per reason that occurs.
     """
     classified = classify_messages(messages).select("reason")
-    per_reason = classified.groupBy("reason").agg(F.count(F.lit(1)).alias("n"))
-    # At most one row per reason plus one for accepted records: the total
-    # over this tiny table is a window over a handful of rows.
-    total = F.sum("n").over(Window.partitionBy())
+    counts = classified.agg(
+        F.count(F.lit(1)).alias("_total"),
+        *[F.count(F.when(F.col("reason") == r, True)).alias(r) for r in REJECT_REASONS],
+    )
+    per_reason = F.explode(
+        F.array(*[F.struct(F.lit(r).alias("reason"), F.col(r).alias("n")) for r in REJECT_REASONS])
+    ).alias("_r")
     return (
-        per_reason.select("reason", "n", (F.col("n") / total).cast("double").alias("share"))
-        .where(F.col("reason").isNotNull())
+        counts.select(per_reason, "_total")
+        .where(F.col("_r.n") > 0)
+        .select("_r.reason", "_r.n", (F.col("_r.n") / F.col("_total")).cast("double").alias("share"))
     )
 
 

@@ -504,6 +504,44 @@ def late_readings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_readings(_readings(spark, tables_dir))
 
 
+def station_gaps(log: DataFrame, by: Sequence[str] = STATION, bucket_seconds: int = 3600) -> DataFrame:
+    """Per station, the longest silence between consecutive readings (the
+    latest one among equally long silences): its length in seconds and the
+    readings before and after it, plus the number of gaps.  Stations with a
+    single reading are absent.
+
+    Each reading's predecessor is the greatest earlier time of its station,
+    found hour bucket by hour bucket, so no task holds a whole station.
+    """
+    rows = keyed_rows(log, cols=[*by, "dt", "seq", "pos"]).select(
+        *by, "event_time", F.unix_seconds("event_time").alias("_t")
+    )
+    rows = prior_max(rows, by, "_t", "event_time", bucket_seconds, "_previous").where(
+        F.col("_previous").isNotNull()
+    )
+    gap = F.unix_seconds("event_time") - F.unix_seconds("_previous")
+    widest = F.max_by(
+        F.struct(gap.alias("s"), F.col("_previous").alias("a"), F.col("event_time").alias("b")),
+        F.struct(gap, F.col("event_time")),
+    )
+    return (
+        rows.groupBy(*by)
+        .agg(F.count(F.lit(1)).alias("n_gaps"), widest.alias("_w"))
+        .select(
+            *by,
+            "n_gaps",
+            F.col("_w.s").alias("longest_gap_seconds"),
+            F.col("_w.a").alias("gap_start"),
+            F.col("_w.b").alias("gap_end"),
+        )
+    )
+
+
+def station_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Longest silence between consecutive readings of each station."""
+    return station_gaps(_readings(spark, tables_dir))
+
+
 def dt_key_collisions(log: DataFrame) -> DataFrame:
     """dt texts held by two or more stations, which a store keyed by dt alone
     would collapse.  Pairs are deduplicated before grouping by dt."""
@@ -764,3 +802,19 @@ SELECT id, last_time, (SELECT max(last_time) FROM ext) AS overall_last_time,
 FROM ext
 """
 )
+
+STATION_GAPS_SQL = (
+    "WITH "
+    + _KEPT_SQL
+    + r""",
+g AS (
+  SELECT id, event_time, lag(event_time) OVER (PARTITION BY id ORDER BY event_time) AS prev FROM rep
+),
+w AS (
+  SELECT id, CAST(epoch(event_time) - epoch(prev) AS BIGINT) AS s, prev, event_time FROM g WHERE prev IS NOT NULL
+)
+SELECT id, count(*) AS n_gaps, max(s) AS longest_gap_seconds, arg_max(prev, (s, event_time)) AS gap_start,
+  arg_max(event_time, (s, event_time)) AS gap_end
+FROM w GROUP BY id
+"""
+)

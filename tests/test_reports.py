@@ -38,6 +38,7 @@ CASES = {
     "dt_key_collisions": (R.dt_key_collisions_job, R.DT_KEY_COLLISIONS_SQL),
     "hourly_station_averages": (R.hourly_station_averages_job, R.HOURLY_STATION_AVERAGES_SQL),
     "station_freshness": (R.station_freshness_job, R.STATION_FRESHNESS_SQL),
+    "station_gaps": (R.station_gaps_job, R.STATION_GAPS_SQL),
 }
 
 

@@ -73,20 +73,27 @@ def _required_value(p: Column, path: str) -> Column:
     return out
 
 
-def reply_check(body: Column) -> Column:
-    """Null for a reply the producer can publish, else why not: ``no_body``,
-    ``not_json`` or ``missing:<path>`` for the first absent or null field."""
-    p = F.from_json(body, _PRESENCE)
-    out = F.when(body.isNull(), F.lit(NO_BODY)).when(~is_json_object(body), F.lit(NOT_JSON))
+def with_reply_check(responses: DataFrame, body: str = "body", out: str = "reason") -> DataFrame:
+    """Add ``out``: null for a reply the producer can publish, else why not:
+    ``no_body``, ``not_json`` or ``missing:<path>`` for the first absent or
+    null field.
+
+    The reply is parsed once into a column (only when it is one JSON object),
+    and every field is read from that column in the next projection.
+    """
+    text = F.col(body)
+    parsed = responses.withColumn("_presence", F.when(is_json_object(text), F.from_json(text, _PRESENCE)))
+    p = F.col("_presence")
+    reason = F.when(text.isNull(), F.lit(NO_BODY)).when(p.isNull(), F.lit(NOT_JSON))
     for path in REQUIRED_PATHS:
-        out = out.when(_required_value(p, path).isNull(), F.lit(MISSING + path))
-    return out
+        reason = reason.when(_required_value(p, path).isNull(), F.lit(MISSING + path))
+    return parsed.withColumn(out, reason).drop("_presence")
 
 
 def valid_observations(responses: DataFrame) -> DataFrame:
     """Each recorded reply marked valid or rejected with the reason."""
-    reason = reply_check(F.col("body"))
-    return responses.select("response_id", reason.isNull().alias("valid"), reason.alias("reason"))
+    checked = with_reply_check(responses.select("response_id", "body"))
+    return checked.select("response_id", F.col("reason").isNull().alias("valid"), "reason")
 
 
 def valid_observations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,16 +119,15 @@ def resolve_polls(responses: DataFrame, budget: int = RETRY_ATTEMPTS) -> DataFra
 
     One grouped aggregation per poll, reduced map-side.
     """
-    reason = reply_check(F.col("body"))
-    tried = responses.where(F.col("attempt") <= budget).select(
+    tried = with_reply_check(responses.where(F.col("attempt") <= budget)).select(
         "poll_id",
         "location_id",
         "attempt",
         "response_id",
         "body",
         "requested_at",
-        reason.isNull().alias("_valid"),
-        failure_text(F.col("error"), F.col("http_status"), reason).alias("_failure"),
+        F.col("reason").isNull().alias("_valid"),
+        failure_text(F.col("error"), F.col("http_status"), F.col("reason")).alias("_failure"),
     )
     win = F.min(F.when(F.col("_valid"), F.struct("attempt", "response_id", "body", "requested_at")))
     return tried.groupBy("poll_id").agg(

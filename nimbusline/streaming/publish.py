@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from nimbusline.functions.convert import clock_text
-from nimbusline.plans.acquire import RETRY_ATTEMPTS, producer_record, reply_check
+from nimbusline.plans.acquire import RETRY_ATTEMPTS, producer_record, with_reply_check
 from nimbusline.session import prepare, run_dir, ship_package
 from nimbusline.sources.tables import API_RESPONSES, table_path
 from nimbusline.sources.topic import kafka_sink_options, read_file_stream
@@ -33,14 +33,16 @@ _STATE = "done boolean, failed_mask long, pending_attempt int, pending_location
 def attempt_rows(responses: DataFrame, budget: int = RETRY_ATTEMPTS) -> DataFrame:
     """Each attempt within the budget with its validity and, when valid, the
     record the producer would publish for it."""
-    valid = reply_check(F.col("body")).isNull()
+    checked = with_reply_check(responses.where(F.col("attempt") <= budget)).withColumn(
+        "valid", F.col("reason").isNull()
+    )
     value = F.encode(producer_record(F.col("body"), clock_text("requested_at")), "UTF-8")
-    return responses.where(F.col("attempt") <= budget).select(
+    return checked.select(
         "poll_id",
         "location_id",
         F.col("attempt").cast("int").alias("attempt"),
-        valid.alias("valid"),
-        F.when(valid, value).alias("value"),
+        "valid",
+        F.when(F.col("valid"), value).alias("value"),
     )
 
 

@@ -61,7 +61,7 @@ _PRESENCE = T.StructType(
 
 def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
-    return spread(read_table(spark, tables_dir, API_RESPONSES), "response_id")
+    return spread(read_table(spark, tables_dir, API_RESPONSES))
 
 
 def _required_value(p: Column, path: str) -> Column:

@@ -37,7 +37,7 @@ PARTITION_COLUMN = "obs_date"
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
-    return spread(read_table(spark, tables_dir, MESSAGES), "seq")
+    return spread(read_table(spark, tables_dir, MESSAGES))
 
 
 def _table_name(label: str, path: str) -> str:
@@ -66,15 +66,17 @@ def write_table(
 
     ``partition_by`` makes one folder per value; rows are range-partitioned
     by those columns first, so each task writes a few contiguous folders
-    instead of one file per folder, and sampled range bounds split a busy
-    day across tasks.  ``cluster_by`` range-partitions and sorts the rows
-    without folders: every file then covers a narrow range of those columns,
-    and Parquet statistics let readers skip files outside a filter.
+    instead of one file per folder.  ``cluster_by`` range-partitions and
+    sorts the rows without folders: every file then covers a narrow range of
+    those columns, and Parquet statistics let readers skip files outside a
+    filter.  The range key ends with a per-row id, so sampled bounds can
+    split even a group of identical rows (a busy day, or many copies of one
+    record) across tasks.
     """
     order = [*partition_by, *cluster_by]
     if order:
         cols = [F.col(c).asc_nulls_last() for c in order]
-        df = df.repartitionByRange(*cols).sortWithinPartitions(*cols)
+        df = df.repartitionByRange(*cols, F.monotonically_increasing_id()).sortWithinPartitions(*cols)
     writer = df.write.format("parquet").mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -45,9 +45,12 @@ DEFAULT_STATION_ID = 3000000
 DEFAULT_RANGE_START = "2026-04-01"
 DEFAULT_RANGE_END = "2026-05-01"
 
-# Within-station buckets: one hour of readings for time order, and a span of
-# arrival numbers for arrival order.
+# Within-station buckets: one hour of readings for time order, a span of
+# arrival numbers for arrival order, and for dt text that is not a time, its
+# first 16 characters (a minute of ISO text); a fixed-length prefix keeps
+# the text order between buckets.
 SEQ_BUCKET = 1 << 16
+UNTIMED_PREFIX = 16
 
 LATEST_FIELDS = [
     "weather_icon",
@@ -195,15 +198,15 @@ def ordered_history(log: DataFrame, by: Sequence[str] = STATION) -> DataFrame:
     """Each group's keyed history with its 1-based time rank (null times
     last, then dt text, then seq).
 
-    Hour buckets of the time (and dt prefixes for unparseable times) split a
-    busy station; the rank is the bucket's offset plus the position inside
+    Hour buckets of the time (and fixed-length dt prefixes for unparseable
+    times) split a busy station; the rank is the bucket's offset plus the position inside
     the bucket.
     """
     rows = keyed_rows(log, cols=[*by, "dt", "seq", "pos"], valid_time_only=False).drop("pos")
     t = F.col("event_time")
     buckets = [
         t.isNull().cast("int"),
-        F.when(t.isNotNull(), F.date_format(t, "yyyy-MM-dd HH")).otherwise(F.substring("dt", 1, 8)),
+        F.when(t.isNotNull(), F.date_format(t, "yyyy-MM-dd HH")).otherwise(F.substring("dt", 1, UNTIMED_PREFIX)),
     ]
     order = [t.asc_nulls_last(), F.col("dt").asc(), F.col("seq").asc()]
     return bucketed_rank(rows, by, buckets, order).select(*by, "dt", "seq", "event_time", "rank")

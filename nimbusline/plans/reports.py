@@ -545,6 +545,29 @@ def station_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return station_gaps(_readings(spark, tables_dir))
 
 
+def daily_condition_mix(log: DataFrame, by: Sequence[str] = STATION) -> DataFrame:
+    """Per station, UTC day and primary weather condition: the readings under
+    that condition and their share of the station's readings that day.
+
+    The condition is that of each kept reading (its first condition).  The
+    day totals come from a window over the per-condition counts, a handful
+    of rows per station and day.
+    """
+    rows = keyed_rows(log, cols=[*by, "dt", "seq", "pos", "weather_main"])
+    counts = (
+        rows.withColumn("obs_date", F.to_date("event_time"))
+        .groupBy(*by, "obs_date", "weather_main")
+        .agg(F.count(F.lit(1)).alias("n_obs"))
+    )
+    day = Window.partitionBy(*by, "obs_date")
+    return counts.withColumn("share", (F.col("n_obs") / F.sum("n_obs").over(day)).cast("double"))
+
+
+def daily_condition_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each station's daily readings under each weather condition."""
+    return daily_condition_mix(_readings(spark, tables_dir))
+
+
 def dt_key_collisions(log: DataFrame) -> DataFrame:
     """dt texts held by two or more stations, which a store keyed by dt alone
     would collapse.  Pairs are deduplicated before grouping by dt."""
@@ -821,3 +844,14 @@ SELECT id, count(*) AS n_gaps, max(s) AS longest_gap_seconds, arg_max(prev, (s,
 FROM w GROUP BY id
 """
 )
+
+DAILY_CONDITION_MIX_SQL = (
+    "WITH "
+    + _KEPT_SQL
+    + r""",
+c AS (SELECT id, CAST(event_time AS DATE) AS obs_date, weather_main, count(*) AS n_obs FROM rep GROUP BY ALL)
+SELECT id, obs_date, weather_main, n_obs,
+  n_obs / sum(n_obs) OVER (PARTITION BY id, obs_date) AS share
+FROM c
+"""
+)

@@ -39,6 +39,7 @@ CASES = {
     "hourly_station_averages": (R.hourly_station_averages_job, R.HOURLY_STATION_AVERAGES_SQL),
     "station_freshness": (R.station_freshness_job, R.STATION_FRESHNESS_SQL),
     "station_gaps": (R.station_gaps_job, R.STATION_GAPS_SQL),
+    "daily_condition_mix": (R.daily_condition_mix_job, R.DAILY_CONDITION_MIX_SQL),
 }
 
 

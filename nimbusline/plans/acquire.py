@@ -203,13 +203,14 @@ def icon_address(code: Column) -> Column:
 def icon_urls(responses: DataFrame) -> DataFrame:
     """One row per weather condition of each 200 reply: the first condition's
     icon as an image address, later ones unchanged."""
+    # Conditions as raw JSON text, so an element that is not an object still
+    # counts as a condition (with no code) instead of voiding the array.
     weather = F.from_json(
-        F.col("body"),
-        T.StructType([T.StructField("weather", T.ArrayType(T.StructType([T.StructField("icon", T.StringType())])))]),
+        F.col("body"), T.StructType([T.StructField("weather", T.ArrayType(T.StringType()))])
     ).getField("weather")
     ok = responses.where((F.col("http_status") == 200) & is_json_object(F.col("body")))
     exploded = ok.select("response_id", F.posexplode_outer(weather).alias("pos", "c")).where(F.col("pos").isNotNull())
-    code = F.col("c.icon")
+    code = F.get_json_object(F.col("c"), "$.icon")
     return exploded.select(
         "response_id",
         F.col("pos").cast("int").alias("pos"),

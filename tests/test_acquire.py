@@ -178,3 +178,16 @@ def test_poll_outcomes(spark, sf001):
     assert got == dict(want)
     for r in poll_outcomes(df).collect():
         assert r.failed_share == pytest.approx(r.n_failed / r.n_polls)
+
+
+def test_icon_urls_odd_elements(spark):
+    # Made-up replies for the test.
+    bodies = [
+        (1, 200, '{"weather": [{"icon": "10d"}, "junk", null, {"id": 1}, {"icon": "01n"}]}'),
+        (2, 200, '{"weather": {"icon": "10d"}}'),
+        (3, 200, '{"weather": []}'),
+        (4, 500, '{"weather": [{"icon": "10d"}]}'),
+    ]
+    df = spark.createDataFrame(bodies, "response_id long, http_status int, body string")
+    got = sorted((r.response_id, r.pos, r.icon) for r in icon_urls(df).collect())
+    assert got == [(1, 0, ICON_URL_PREFIX + "10d" + ICON_URL_SUFFIX), (1, 1, None), (1, 2, None), (1, 3, None), (1, 4, "01n")]

@@ -95,6 +95,12 @@ def decode_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode_messages(_messages(spark, tables_dir))
 
 
+def parse_observations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topic payloads parsed into the nested observation struct; null for a
+    payload that is not one complete JSON object."""
+    return parse_observations(decode_messages(_messages(spark, tables_dir)))
+
+
 def flatten_observation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed payloads lifted into 27 columns, conditions still an array."""
     return flatten_observation(decode_messages(_messages(spark, tables_dir)))

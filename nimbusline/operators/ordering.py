@@ -86,3 +86,30 @@ def prior_max(
     return joined.withColumn(name, F.greatest(F.col("_in_bucket"), F.col("_before"))).drop(
         "_bucket", "_in_bucket", "_before"
     )
+
+
+def previous_row(
+    df: DataFrame,
+    group: Sequence[str],
+    order_col: str,
+    values: Sequence[str],
+    bucket_size: int,
+    name: str,
+) -> DataFrame:
+    """For each row, ``values`` of the row just before it in its group under
+    integer ``order_col`` (unique within a group), as struct ``name``; null
+    for a group's first row.
+
+    Inside a bucket of ``order_col // bucket_size`` a lag gives the previous
+    row; a bucket's first row takes the last row of the nearest earlier
+    bucket, carried forward over the small per-bucket table.
+    """
+    row = F.struct(*[F.col(v) for v in values])
+    tagged = df.select("*", F.floor(F.col(order_col) / F.lit(bucket_size)).alias("_bucket"))
+    within = Window.partitionBy(*group, "_bucket").orderBy(F.col(order_col))
+    tagged = tagged.withColumn("_lag", F.lag(row).over(within))
+    last_of_bucket = tagged.groupBy(*group, "_bucket").agg(F.max_by(row, F.col(order_col)).alias("_last"))
+    earlier = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = last_of_bucket.select(*group, "_bucket", F.last("_last", ignorenulls=True).over(earlier).alias("_carried"))
+    joined = join_on_keys(tagged, carried, [*group, "_bucket"])
+    return joined.withColumn(name, F.coalesce(F.col("_lag"), F.col("_carried"))).drop("_bucket", "_lag", "_carried")

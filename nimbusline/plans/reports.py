@@ -35,7 +35,7 @@ from nimbusline.functions.display import (
     with_unit,
 )
 from nimbusline.operators.keyed import first_seen_wins, last_write_wins
-from nimbusline.operators.ordering import join_on_keys, bucketed_rank, prior_max
+from nimbusline.operators.ordering import bucketed_rank, join_on_keys, previous_row, prior_max
 from nimbusline.schema import DEFAULT_KEYS, STATION, STORED_COLUMNS
 from nimbusline.session import prepare
 from nimbusline.sources.tables import READINGS, read_table
@@ -568,6 +568,35 @@ def daily_condition_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_condition_mix(_readings(spark, tables_dir))
 
 
+def condition_changes(log: DataFrame, by: Sequence[str] = STATION, bucket_seconds: int = 3600) -> DataFrame:
+    """Per station, every reading whose primary condition differs from the
+    reading just before it: the time, the condition before and after, and
+    the time of the reading before.  A station's first reading is not a
+    change; a null condition counts as a value of its own.
+
+    The previous reading is found hour bucket by hour bucket, so no task
+    holds a whole station.
+    """
+    rows = keyed_rows(log, cols=[*by, "dt", "seq", "pos", "weather_main"]).select(
+        *by, "event_time", "weather_main", F.unix_seconds("event_time").alias("_t")
+    )
+    rows = previous_row(rows, by, "_t", ["event_time", "weather_main"], bucket_seconds, "_prev")
+    return rows.where(
+        F.col("_prev").isNotNull() & ~F.col("_prev.weather_main").eqNullSafe(F.col("weather_main"))
+    ).select(
+        *by,
+        "event_time",
+        F.col("_prev.weather_main").alias("from_condition"),
+        F.col("weather_main").alias("to_condition"),
+        F.col("_prev.event_time").alias("previous_time"),
+    )
+
+
+def condition_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Moments each station's primary weather condition changed."""
+    return condition_changes(_readings(spark, tables_dir))
+
+
 def dt_key_collisions(log: DataFrame) -> DataFrame:
     """dt texts held by two or more stations, which a store keyed by dt alone
     would collapse.  Pairs are deduplicated before grouping by dt."""
@@ -855,3 +884,18 @@ SELECT id, obs_date, weather_main, n_obs,
 FROM c
 """
 )
+
+CONDITION_CHANGES_SQL = (
+    "WITH "
+    + _KEPT_SQL
+    + r""",
+p AS (
+  SELECT id, event_time, weather_main,
+    lag(weather_main) OVER (PARTITION BY id ORDER BY event_time) AS from_condition,
+    lag(event_time) OVER (PARTITION BY id ORDER BY event_time) AS previous_time
+  FROM rep
+)
+SELECT id, event_time, from_condition, weather_main AS to_condition, previous_time
+FROM p WHERE previous_time IS NOT NULL AND from_condition IS DISTINCT FROM weather_main
+"""
+)

@@ -40,6 +40,7 @@ CASES = {
     "station_freshness": (R.station_freshness_job, R.STATION_FRESHNESS_SQL),
     "station_gaps": (R.station_gaps_job, R.STATION_GAPS_SQL),
     "daily_condition_mix": (R.daily_condition_mix_job, R.DAILY_CONDITION_MIX_SQL),
+    "condition_changes": (R.condition_changes_job, R.CONDITION_CHANGES_SQL),
 }
 
 

@@ -103,7 +103,10 @@ def start_passthrough(stream: DataFrame, path: str, checkpoint: str, available_n
 
 def _topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
-    return read_file_stream(spark, table_path(tables_dir, MESSAGES))
+    # The topic table is one file: deal each trigger over the task slots.
+    return read_file_stream(
+        spark, table_path(tables_dir, MESSAGES), spread_to=spark.sparkContext.defaultParallelism
+    )
 
 
 def stream_source_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nimbusline.schema import STORED_COLUMNS
 
@@ -35,15 +36,15 @@ def spread(df: DataFrame) -> DataFrame:
 
     Parsing JSON payloads is the CPU-heavy step of ingest; a table stored as
     one small file or one row group would otherwise be parsed by one task.
-    Rows are dealt round-robin, not hashed by a key, so many copies of one
-    record still spread out; Spark sorts before dealing, so a retried task
-    sees the same rows.  A large input already arrives in many splits and is
-    left as it is.
+    Rows are hashed by a per-row id, not by a key, so many copies of one
+    record still spread out; the id follows from the scan position, so a
+    retried task sees the same rows.  A large input already arrives in many
+    splits and is left as it is.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= slots:
         return df
-    return df.repartition(slots)
+    return df.withColumn("_row_id", F.monotonically_increasing_id()).repartition(slots, "_row_id").drop("_row_id")
 
 
 def table_scan(spark: SparkSession, tables_dir: str, name: str = READINGS) -> DataFrame:

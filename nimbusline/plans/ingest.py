@@ -22,7 +22,6 @@ from nimbusline.operators.messages import (
     decode_messages,
     explode_conditions,
     flat_rows,
-    flatten_conditions,
     flatten_observation,
     parse_observations,
     quarantine,

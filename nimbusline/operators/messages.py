@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from nimbusline.functions.convert import event_time, kelvin_to_celsius, narrow_to_float, utc_date
 from nimbusline.schema import CONDITION_FIELDS, FLAT_COLUMNS, FLAT_WITH_ORDER, MESSAGE_FIELDS, OBSERVATION
@@ -29,6 +30,28 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("seq",)) -> Da
     return messages.select(*keep, F.col("value").cast("string").alias("value"))
 
 
+# Field in which the parser keeps the text of a record it could not read
+# cleanly.
+_FLAGGED = "_unclean"
+_OBSERVATION_FLAGGED = T.StructType([*OBSERVATION.fields, T.StructField(_FLAGGED, T.StringType())])
+
+
+def _parsed(text: Column) -> Column:
+    return F.from_json(text, _OBSERVATION_FLAGGED, {"columnNameOfCorruptRecord": _FLAGGED})
+
+
+def _keep_whole_objects(text: Column, parsed: Column) -> Column:
+    """The parse, or null unless the text is one complete JSON object.
+
+    The parser flags any record it did not read cleanly: a cut-off or
+    non-object payload, but also a wrongly typed field inside an object.
+    Only flagged records get the second, object-only check, so a clean
+    payload is parsed once.
+    """
+    clean = parsed.getField(_FLAGGED).isNull()
+    return F.when(clean | is_json_object(text), parsed.dropFields(_FLAGGED))
+
+
 def parse_payload(text: Column) -> Column:
     """Parse payload text against the fixed nested schema, permissively.
 
@@ -38,12 +61,13 @@ def parse_payload(text: Column) -> Column:
     wrongly typed field becomes null and the rest of the record survives;
     unknown keys are ignored.
     """
-    return F.when(is_json_object(text), F.from_json(text, OBSERVATION))
+    return _keep_whole_objects(text, _parsed(text))
 
 
 def parse_observations(decoded: DataFrame, keep: tuple[str, ...] = ("seq",)) -> DataFrame:
     """Payload text parsed into the nested ``data`` struct (see ``parse_payload``)."""
-    return decoded.select(*keep, parse_payload(F.col("value")).alias("data"))
+    staged = decoded.select(*keep, "value", _parsed(F.col("value")).alias("_p"))
+    return staged.select(*keep, _keep_whole_objects(F.col("value"), F.col("_p")).alias("data"))
 
 
 def is_json_object(text: Column) -> Column:
@@ -72,7 +96,8 @@ def flatten_observation(decoded: DataFrame, keep: tuple[str, ...] = ("seq",)) ->
 
     A payload that is not a JSON object gives a row of nulls.
     """
-    parsed = decoded.select(*keep, parse_payload(F.col("value")).alias("_data"))
+    staged = decoded.select(*keep, "value", _parsed(F.col("value")).alias("_p"))
+    parsed = staged.select(*keep, _keep_whole_objects(F.col("value"), F.col("_p")).alias("_data"))
     return flatten_payload(parsed, "_data", keep)
 
 
@@ -140,17 +165,34 @@ def reject_reason(value: Column, weather: Column) -> Column:
     )
 
 
+def rows_with(df: DataFrame, column: str) -> DataFrame:
+    """Rows whose ``column`` is not null, filtered above the expression that
+    computes it.
+
+    A plain filter would be pushed below the projection and copy an
+    expensive parse into the predicate; an outer explode of a zero- or
+    one-element array keeps the filter on the generator's output, which is
+    not pushed further down.
+    """
+    present = F.filter(F.array(F.col(column)), lambda v: v.isNotNull())
+    others = [c for c in df.columns if c != column]
+    kept = df.select(*others, F.explode_outer(present).alias(column)).where(F.col(column).isNotNull())
+    return kept.select(*df.columns)
+
+
 def classify_messages(messages: DataFrame) -> DataFrame:
-    """Every topic record with ``reason``, null for records that yield rows."""
+    """Every topic record with ``reason``, null for records that yield rows.
+
+    The payload is parsed once into a column for the condition array (and
+    the parser's flag), then the reason is read from that column.
+    """
     text = F.col("value").cast("string")
-    weather = parse_payload(text).getField("weather")
-    return messages.withColumn("reason", reject_reason(text, weather))
+    staged = messages.withColumn("_p", _parsed(text))
+    weather = _keep_whole_objects(text, F.col("_p")).getField("weather")
+    return staged.withColumn("reason", reject_reason(text, weather)).drop("_p")
 
 
 def quarantine(messages: DataFrame) -> DataFrame:
     """Topic records that give no flat row, with the first reason that applies."""
-    return (
-        classify_messages(messages)
-        .where(F.col("reason").isNotNull())
-        .select("seq", "msg_partition", "msg_offset", "value", "reason")
-    )
+    classified = classify_messages(messages).select("seq", "msg_partition", "msg_offset", "value", "reason")
+    return rows_with(classified, "reason")

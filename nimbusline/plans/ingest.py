@@ -25,6 +25,7 @@ from nimbusline.operators.messages import (
     flatten_observation,
     parse_observations,
     quarantine,
+    rows_with,
     with_celsius,
 )
 from nimbusline.schema import DEFAULT_KEYS, FLAT_WITH_ORDER, KEYED_COLUMNS
@@ -127,10 +128,12 @@ def storage_types_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def encode_observations(parsed: DataFrame) -> DataFrame:
-    """Parsed records back to UTF-8 JSON payloads; null fields are left out."""
-    return parsed.where(F.col("data").isNotNull()).select(
-        "seq", F.encode(F.to_json(F.col("data")), "UTF-8").alias("value")
-    )
+    """Parsed records back to UTF-8 JSON payloads; null fields are left out.
+
+    Records without data are dropped above the parse (``rows_with``).
+    """
+    rows = rows_with(parsed.select("seq", "data"), "data")
+    return rows.select("seq", F.encode(F.to_json(F.col("data")), "UTF-8").alias("value"))
 
 
 def encode_observations_job(spark: SparkSession, tables_dir: str) -> DataFrame:

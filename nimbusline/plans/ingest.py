@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from nimbusline.operators.keyed import last_write_wins, merge_history, upsert
 from nimbusline.operators.messages import (
@@ -28,6 +29,7 @@ from nimbusline.operators.messages import (
     rows_with,
     with_celsius,
 )
+from nimbusline.functions.convert import event_time, utc_date
 from nimbusline.schema import DEFAULT_KEYS, FLAT_WITH_ORDER, KEYED_COLUMNS
 from nimbusline.session import prepare, run_dir
 from nimbusline.sources.tables import MESSAGES, READINGS, read_table, spread
@@ -271,26 +273,71 @@ def append_flat_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_flat_log(spark, path)
 
 
-def upsert_keyed_table(spark: SparkSession, path: str, new_rows: DataFrame) -> DataFrame:
-    """Upsert new flat rows into the keyed table at ``path``.
+def with_day(df: DataFrame) -> DataFrame:
+    """Add ``obs_date``, the UTC day of dt (null when dt is not a time).
 
-    The merged table is written to a new folder first, since Spark cannot
-    overwrite a folder it is reading, then replaces the table's content.
+    The day is a function of dt, so a key (station, dt) never spans days.
+    """
+    return df.withColumn(PARTITION_COLUMN, utc_date(event_time("dt")))
+
+
+UPSERT_COLUMNS = [*FLAT_WITH_ORDER, "from_new"]
+
+
+def write_upsert_table(stored: DataFrame, path: str) -> None:
+    """Store flat rows as an upsert target: one row per key (last write
+    wins), partitioned by day, each row marked as not coming from an
+    upsert."""
+    keyed = last_write_wins(stored.select(*FLAT_WITH_ORDER))
+    rows = with_day(keyed.withColumn("from_new", F.lit(False)))
+    write_table(rows, path, "overwrite", [PARTITION_COLUMN])
+
+
+def upsert_keyed_table(spark: SparkSession, path: str, new_rows: DataFrame) -> DataFrame:
+    """Upsert new flat rows into the day-partitioned keyed table at ``path``.
+
+    Only the days the new rows touch are read (partition pruning) and
+    merged: one row per key, the new row winning.  The merged days are
+    written to a staging folder, since Spark cannot overwrite a folder it is
+    reading, and then replace just those day folders of the table (dynamic
+    partition overwrite); every other day stays as it is.  Returns the
+    table's content afterwards.
     """
     cols = FLAT_WITH_ORDER
-    stored = spark.read.parquet(path).select(*cols)
-    merged = upsert(stored, new_rows.select(*cols), cols)
-    staged = path.rstrip("/") + "-merged"
-    write_table(merged, staged, "overwrite")
-    write_table(spark.read.parquet(staged), path, "overwrite")
-    return spark.read.parquet(path).select(*cols, "from_new")
+    new = with_day(new_rows.select(*cols))
+    # Read with the table's schema: a folder holding only the null day would
+    # otherwise have its day column inferred as VOID.
+    schema = T.StructType(
+        [*new.select(*cols).schema.fields, T.StructField("from_new", T.BooleanType()), new.schema[PARTITION_COLUMN]]
+    )
+    # One entry per calendar day touched: bounded by the dates in the batch.
+    days = [r[0] for r in new.select(PARTITION_COLUMN).distinct().collect()]
+    present = [d for d in days if d is not None]
+    touched_days = F.col(PARTITION_COLUMN).isin(present) if present else F.lit(False)
+    if len(present) < len(days):
+        touched_days = touched_days | F.col(PARTITION_COLUMN).isNull()
+    stored = spark.read.schema(schema).parquet(path).where(touched_days).select(*cols)
+    merged = with_day(upsert(stored, new.select(*cols), cols))
+    staged = path.rstrip("/") + "-staged"
+    write_table(merged, staged, "overwrite", [PARTITION_COLUMN])
+    (
+        spark.read.schema(schema)
+        .parquet(staged)
+        .select(*UPSERT_COLUMNS, PARTITION_COLUMN)
+        .write.format("parquet")
+        .mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(PARTITION_COLUMN)
+        .save(path)
+    )
+    return spark.read.schema(schema).parquet(path).select(*UPSERT_COLUMNS)
 
 
 def upsert_keyed_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """New topic rows upserted into a copy of the stored table."""
+    """New topic rows upserted into a day-partitioned copy of the stored table."""
     prepare(spark)
     path = run_dir(spark, "upserted")
-    write_table(read_table(spark, tables_dir, READINGS).select(*FLAT_WITH_ORDER), path, "overwrite")
+    write_upsert_table(read_table(spark, tables_dir, READINGS), path)
     new = with_celsius(flat_rows(_messages(spark, tables_dir)))
     return upsert_keyed_table(spark, path, new)
 

@@ -65,17 +65,16 @@ def run_dir(spark: SparkSession, label: str) -> str:
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers on every executor.
 
-    Steps that run Python on the executors (stateful stream steps, fetches)
-    pickle functions by reference to this package.  When it is not installed
-    there, a zip of it is added to the application once, in the shared folder.
+    Steps that run Python on the executors pickle functions by reference to
+    this package.  A zip of it is written on the machine that starts the
+    application and added to it once; Spark sends the file to every executor,
+    also to those that join later.
     """
     sc = spark.sparkContext
     if sc.applicationId in _shipped:
         return
     root = os.path.dirname(os.path.abspath(__file__))
-    target = run_dir(spark, "pyfiles")
-    os.makedirs(target, exist_ok=True)
-    archive = os.path.join(target, "nimbusline.zip")
+    archive = os.path.join(tempfile.mkdtemp(prefix="nimbusline-py-"), "nimbusline.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(root):
             for name in files:

@@ -39,10 +39,12 @@ def hundredths(c: str | Column) -> Column:
 
     The value is widened to double, multiplied by 100 and rounded with
     ``rint``, the same steps as the page's two-decimal rounding.  NaN and null
-    give null.  Integer hundredths keep sums exact and order independent.
+    give null, and so does a reading too large for a BIGINT of hundredths or
+    infinite, which no instrument can have measured.  Integer hundredths keep
+    sums exact and order independent.
     """
     x = _col(c).cast("double")
-    return F.when(F.isnan(x), F.lit(None)).otherwise(F.rint(x * F.lit(100.0))).cast("bigint")
+    return F.when(~F.isnan(x), F.rint(x * F.lit(100.0))).try_cast("bigint")
 
 
 def round2(c: str | Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nimbusline.functions.convert import event_time, kelvin_to_celsius, narrow_to_float, utc_date
-from nimbusline.schema import CONDITION_FIELDS, FLAT_COLUMNS, FLAT_WITH_ORDER, MESSAGE_FIELDS, OBSERVATION
+from nimbusline.schema import CONDITION, CONDITION_FIELDS, FLAT_COLUMNS, FLAT_WITH_ORDER, MESSAGE_FIELDS, OBSERVATION
 
 # Why a topic record gave no flat row, in the order they are tested.
 NULL_VALUE = "null_value"
@@ -35,31 +35,59 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("seq",)) -> Da
 _FLAGGED = "_unclean"
 _OBSERVATION_FLAGGED = T.StructType([*OBSERVATION.fields, T.StructField(_FLAGGED, T.StringType())])
 
+# The parser's own leniencies are off: single quotes and NaN are no JSON.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+_RAW_CONDITIONS = T.StructType([T.StructField("weather", T.ArrayType(T.StringType()))])
+
+
+def is_json_object(text: Column) -> Column:
+    """True when the text is one complete JSON object, else false.
+
+    The text is read as the first element of an array that ends in a mark of
+    our own, since a parser stops after the first value and would not see what
+    follows it.  Of a repeated key the last value counts.
+    """
+    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    whole = F.try_variant_get(marked, "$[1]", "int").eqNullSafe(F.lit(0)) & F.try_variant_get(marked, "$[2]", "string").isNull()
+    return whole & F.try_variant_get(marked, "$[0]", "map<string,variant>").isNotNull()
+
+
+def raw_conditions(text: Column) -> Column:
+    """The elements of ``weather`` as JSON text each, so that one odd element
+    does not void the others."""
+    return F.from_json(text, _RAW_CONDITIONS, _STRICT).getField("weather")
+
 
 def _parsed(text: Column) -> Column:
-    return F.from_json(text, _OBSERVATION_FLAGGED, {"columnNameOfCorruptRecord": _FLAGGED})
+    return F.from_json(text, _OBSERVATION_FLAGGED, {"columnNameOfCorruptRecord": _FLAGGED, **_STRICT})
 
 
 def _keep_whole_objects(text: Column, parsed: Column) -> Column:
     """The parse, or null unless the text is one complete JSON object.
 
-    The parser flags any record it did not read cleanly: a cut-off or
-    non-object payload, but also a wrongly typed field inside an object.
-    Only flagged records get the second, object-only check, so a clean
-    payload is parsed once.
+    The parser does not see what follows the first value; a count of values,
+    which builds none of them, does.  It flags any record that it did not read
+    cleanly, also for a wrongly typed field inside an object.  Only flagged
+    records get the slower object check, and their conditions are read one by
+    one: an element that is no object becomes null, and the others stay.
     """
-    clean = parsed.getField(_FLAGGED).isNull()
-    return F.when(clean | is_json_object(text), parsed.dropFields(_FLAGGED))
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    data = parsed.dropFields(_FLAGGED)
+    conditions = F.transform(
+        raw_conditions(text), lambda c: F.when(F.json_object_keys(c).isNotNull(), F.from_json(c, CONDITION, _STRICT))
+    )
+    repaired = data.withField("weather", F.coalesce(data.getField("weather"), conditions))
+    return F.when(alone & parsed.getField(_FLAGGED).isNull(), data).when(alone & is_json_object(text), repaired)
 
 
 def parse_payload(text: Column) -> Column:
-    """Parse payload text against the fixed nested schema, permissively.
+    """Parse payload text against the fixed nested schema.
 
-    Null unless the text is one complete JSON object: Spark's permissive
-    parser would otherwise return the fields read before a cut-off, so a
-    truncated payload could still yield conditions.  Within an object, a
-    wrongly typed field becomes null and the rest of the record survives;
-    unknown keys are ignored.
+    Null unless the text is one complete JSON object: a parser would otherwise
+    return the fields read before a cut-off, so a truncated payload could still
+    yield conditions.  Within an object, a wrongly typed field becomes null and
+    the rest of the record survives; unknown keys are ignored.
     """
     return _keep_whole_objects(text, _parsed(text))
 
@@ -70,11 +98,6 @@ def parse_observations(decoded: DataFrame, keep: tuple[str, ...] = ("seq",)) ->
     return staged.select(*keep, _keep_whole_objects(F.col("value"), F.col("_p")).alias("data"))
 
 
-def is_json_object(text: Column) -> Column:
-    """True when the text is one JSON object, false for any other text."""
-    return F.json_object_keys(text).isNotNull()
-
-
 def _path(data: Column, path: str) -> Column:
     out = data
     for part in path.split("."):
@@ -152,16 +175,16 @@ def celsius_rows(messages: DataFrame) -> DataFrame:
     return with_event_time(with_celsius(flat_rows(messages))).select(*FLAT_WITH_ORDER, "event_time", "obs_date")
 
 
-def reject_reason(value: Column, weather: Column) -> Column:
+def reject_reason(value: Column, data: Column) -> Column:
     """Why a record gives no flat row, or null when it gives at least one.
 
-    ``value`` is the payload text and ``weather`` its parsed condition array.
-    A record is rejected exactly when the explode gives it no row.
+    ``value`` is the payload and ``data`` what ingest parsed from it, so a
+    record is rejected exactly when the explode gives it no row.
     """
     return (
         F.when(value.isNull(), F.lit(NULL_VALUE))
-        .when(~is_json_object(value), F.lit(NOT_AN_OBJECT))
-        .when(F.coalesce(F.size(weather), F.lit(-1)) <= 0, F.lit(NO_CONDITIONS))
+        .when(data.isNull(), F.lit(NOT_AN_OBJECT))
+        .when(F.coalesce(F.size(data.getField("weather")), F.lit(-1)) <= 0, F.lit(NO_CONDITIONS))
     )
 
 
@@ -183,13 +206,12 @@ def rows_with(df: DataFrame, column: str) -> DataFrame:
 def classify_messages(messages: DataFrame) -> DataFrame:
     """Every topic record with ``reason``, null for records that yield rows.
 
-    The payload is parsed once into a column for the condition array (and
-    the parser's flag), then the reason is read from that column.
+    The payload is parsed once into a column, then the reason is read from
+    that column.
     """
     text = F.col("value").cast("string")
-    staged = messages.withColumn("_p", _parsed(text))
-    weather = _keep_whole_objects(text, F.col("_p")).getField("weather")
-    return staged.withColumn("reason", reject_reason(text, weather)).drop("_p")
+    staged = messages.withColumn("_p", _parsed(text)).withColumn("_data", _keep_whole_objects(text, F.col("_p")))
+    return staged.withColumn("reason", reject_reason(text, F.col("_data"))).drop("_p", "_data")
 
 
 def quarantine(messages: DataFrame) -> DataFrame:

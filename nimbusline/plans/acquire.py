@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nimbusline.functions.convert import clock_text
-from nimbusline.operators.messages import is_json_object
+from nimbusline.operators.messages import is_json_object, raw_conditions
 from nimbusline.schema import REQUIRED_PATHS
 from nimbusline.session import prepare
 from nimbusline.sources.tables import API_RESPONSES, LOCATIONS, read_table, spread
@@ -39,7 +39,7 @@ MISSING = "missing:"
 # value other than null counts as present.
 _PRESENCE = T.StructType(
     [
-        T.StructField("weather", T.ArrayType(T.StructType([T.StructField("icon", T.StringType())]))),
+        T.StructField("weather", T.ArrayType(T.StringType())),
         T.StructField(
             "main",
             T.StructType(
@@ -66,7 +66,7 @@ def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _required_value(p: Column, path: str) -> Column:
     if path == "weather[0].icon":
-        return F.get(p.getField("weather"), 0).getField("icon")
+        return F.get_json_object(F.get(p.getField("weather"), 0), "$.icon")
     out = p
     for part in path.split("."):
         out = out.getField(part)
@@ -117,9 +117,11 @@ def resolve_polls(responses: DataFrame, budget: int = RETRY_ATTEMPTS) -> DataFra
     struct of attempt, response_id, body and request time, the number of
     attempts considered, and the last considered attempt's failure.
 
-    One grouped aggregation per poll, reduced map-side.
+    Attempts numbered above the budget are not considered, but their poll
+    still counts: one with no other attempts has tried nothing and fails.  One
+    grouped aggregation per poll, reduced map-side.
     """
-    tried = with_reply_check(responses.where(F.col("attempt") <= budget)).select(
+    tried = with_reply_check(responses).select(
         "poll_id",
         "location_id",
         "attempt",
@@ -129,12 +131,15 @@ def resolve_polls(responses: DataFrame, budget: int = RETRY_ATTEMPTS) -> DataFra
         F.col("reason").isNull().alias("_valid"),
         failure_text(F.col("error"), F.col("http_status"), F.col("reason")).alias("_failure"),
     )
-    win = F.min(F.when(F.col("_valid"), F.struct("attempt", "response_id", "body", "requested_at")))
+    considered = F.col("attempt") <= budget
+    win = F.min(F.when(considered & F.col("_valid"), F.struct("attempt", "response_id", "body", "requested_at")))
     return tried.groupBy("poll_id").agg(
         F.min("location_id").alias("location_id"),
         win.alias("win"),
-        F.count(F.lit(1)).alias("tried"),
-        F.max_by(F.col("_failure"), F.col("attempt")).alias("last_failure"),
+        F.count(F.when(considered, True)).alias("tried"),
+        F.coalesce(
+            F.max_by(F.col("_failure"), F.when(considered, F.col("attempt"))), F.lit("no attempt within the budget")
+        ).alias("last_failure"),
     )
 
 
@@ -203,11 +208,8 @@ def icon_address(code: Column) -> Column:
 def icon_urls(responses: DataFrame) -> DataFrame:
     """One row per weather condition of each 200 reply: the first condition's
     icon as an image address, later ones unchanged."""
-    # Conditions as raw JSON text, so an element that is not an object still
-    # counts as a condition (with no code) instead of voiding the array.
-    weather = F.from_json(
-        F.col("body"), T.StructType([T.StructField("weather", T.ArrayType(T.StringType()))])
-    ).getField("weather")
+    # An element that is not an object counts as a condition without a code.
+    weather = raw_conditions(F.col("body"))
     ok = responses.where((F.col("http_status") == 200) & is_json_object(F.col("body")))
     exploded = ok.select("response_id", F.posexplode_outer(weather).alias("pos", "c")).where(F.col("pos").isNotNull())
     code = F.get_json_object(F.col("c"), "$.icon")

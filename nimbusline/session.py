@@ -32,8 +32,21 @@ def enable_adaptive(spark: SparkSession) -> None:
 
 
 def prepare(spark: SparkSession) -> None:
+    """UTC times, adaptive execution, and JSON objects with a repeated key read
+    as any reader does: the last value counts."""
     pin_utc(spark)
     enable_adaptive(spark)
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def prepare_stream(spark: SparkSession) -> None:
+    """As :func:`prepare`, with the state of streaming queries on disk instead
+    of in the executors' heap."""
+    prepare(spark)
+    spark.conf.set(
+        "spark.sql.streaming.stateStore.providerClass",
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    )
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -6,6 +6,7 @@ import json
 import os
 import sys
 from collections import defaultdict
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -23,6 +24,7 @@ from nimbusline.plans.acquire import (
     stamp_ingest_time,
     valid_observations,
 )
+from nimbusline.session import prepare
 
 
 def _responses(folder):
@@ -191,3 +193,34 @@ def test_icon_urls_odd_elements(spark):
     df = spark.createDataFrame(bodies, "response_id long, http_status int, body string")
     got = sorted((r.response_id, r.pos, r.icon) for r in icon_urls(df).collect())
     assert got == [(1, 0, ICON_URL_PREFIX + "10d" + ICON_URL_SUFFIX), (1, 1, None), (1, 2, None), (1, 3, None), (1, 4, "01n")]
+
+
+def replies(spark, *rows):
+    """Attempts of one poll each: (poll_id, attempt, body)."""
+    full = [(i, p, 7, a, datetime(2026, 3, 1, 0, 0, i), 200, None, body) for i, (p, a, body) in enumerate(rows)]
+    return spark.createDataFrame(
+        full, "response_id long, poll_id long, location_id long, attempt int, requested_at timestamp, http_status int, error string, body string"
+    )
+
+
+# A made-up complete reply.
+REPLY = (
+    '{"weather":[{"icon":"10d"}],"main":{"temp":1,"humidity":2,"pressure":3},'
+    '"wind":{"speed":1,"deg":2},"clouds":{"all":0},"visibility":9,"id":1,"id":2}'
+)
+
+
+def test_polls_without_an_attempt_in_the_budget_fail_but_stay(spark):
+    prepare(spark)
+    rows = {r.poll_id: r for r in fetch_with_retry(replies(spark, (1, 4, REPLY), (2, 2, REPLY), (3, 1, None), (3, 5, REPLY))).collect()}
+    assert (rows[1].attempts, rows[1].body) == (0, None) and rows[1].error
+    assert (rows[2].attempts, rows[2].body, rows[2].error) == (2, REPLY, None)
+    assert (rows[3].attempts, rows[3].body) == (1, None) and rows[3].error
+
+
+def test_odd_later_conditions_and_repeated_keys_do_not_spoil_a_reply(spark):
+    prepare(spark)
+    odd = replies(spark, (1, 1, REPLY.replace("}]", '},"junk"]')), (2, 1, REPLY), (3, 1, REPLY.replace('"10d"', "null")))
+    assert [r.reason for r in valid_observations(odd).orderBy("response_id").collect()] == [None, None, "missing:weather[0].icon"]
+    values = [json.loads(r.value) for r in acquire_observations(odd).collect()]
+    assert [v["id"] for v in values] == [2, 2]

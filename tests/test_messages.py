@@ -23,6 +23,7 @@ from nimbusline.operators.messages import (
 )
 from nimbusline.plans.ingest import encode_observations, reject_summary
 from nimbusline.schema import FLAT_COLUMNS
+from nimbusline.session import prepare
 from nimbusline.sources.topic import TOPIC_SCHEMA
 
 COLS = [*FLAT_COLUMNS, "seq", "pos"]
@@ -140,5 +141,43 @@ def test_encode_round_trip(spark, odd):
 def test_single_parse_in_ingest_plan(spark, sf001):
     messages = spark.read.parquet(os.path.join(sf001, "weather_messages.parquet"))
     plan = celsius_rows(messages)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("from_json(") == 1
+    assert plan.count("from_json(StructField(coord") == 1
     assert "Python" not in plan
+
+
+GOOD = '{"id":1,"dt":"2026-03-01 00:00:00","weather":[{"id":5,"main":"Rain"}]}'
+
+# Made-up payloads, each with what ingest makes of it: the conditions' names,
+# or the reason why there is no row.
+PAYLOADS = {
+    GOOD: ["Rain"],
+    f"  {GOOD}\n": ["Rain"],
+    GOOD.replace("1,", "1,\"id\":2,", 1): ["Rain"],
+    GOOD.replace("5", '"five"'): ["Rain"],
+    GOOD.replace("}]", '},"junk",null,7]'): ["Rain", None, None, None],
+    GOOD.replace("}]", '}],"humidity":NaN'): "not_an_object",
+    GOOD.replace('"', "'"): "not_an_object",
+    GOOD + " junk": "not_an_object",
+    GOOD + GOOD: "not_an_object",
+    GOOD + "," + GOOD: "not_an_object",
+    GOOD + "],[" + GOOD: "not_an_object",
+    f"[{GOOD}]": "not_an_object",
+    GOOD[:-1]: "not_an_object",
+    "null": "not_an_object",
+    "": "not_an_object",
+    None: "null_value",
+    "{}": "no_conditions",
+    '{"weather":{"id":5}}': "no_conditions",
+    '{"weather":[]}': "no_conditions",
+}
+
+
+def test_every_payload_is_either_stored_or_set_aside(spark):
+    prepare(spark)
+    rows = [(i, 0, i, None if p is None else bytearray(p.encode())) for i, p in enumerate(PAYLOADS)]
+    messages = spark.createDataFrame(rows, "seq long, msg_partition int, msg_offset long, value binary")
+    stored, aside = {}, {r.seq: r.reason for r in quarantine(messages).collect()}
+    for r in celsius_rows(messages).orderBy("seq", "pos").collect():
+        stored.setdefault(r.seq, []).append(r.weather_main)
+    assert not set(stored) & set(aside)
+    assert {**stored, **aside} == dict(enumerate(PAYLOADS.values()))

@@ -11,24 +11,38 @@ more than one bucket of rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+ROWS_PER_BUCKET = 1 << 16
+
 
 def join_on_keys(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on columns where a null key matches a null key.
 
-    The right side here is a small derived table (one row per station or per
-    bucket); adaptive execution broadcasts it once its measured size is under
-    the broadcast threshold and otherwise keeps a shuffled join, whose skewed
-    partitions it splits.
+    For small derived tables, such as one row per station; adaptive execution
+    broadcasts the right side once its measured size is under the broadcast
+    threshold and otherwise keeps a shuffled join, whose skewed partitions it
+    splits.
     """
     r = right.select(*[F.col(c).alias(f"_r_{c}") for c in on], *[c for c in right.columns if c not in on])
     cond = [left[c].eqNullSafe(r[f"_r_{c}"]) for c in on]
     return left.join(r, on=cond, how=how).drop(*[f"_r_{c}" for c in on])
 
 
+def _with_plain_keys(df: DataFrame, group: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Add columns that name a row's group and are never null themselves.
+
+    Structs are equal also where the values in them are null.  So a window and
+    a join by equality on these columns share one shuffle; a join that matches
+    nulls would deal all rows out once more.
+    """
+    names = [f"_g{i}" for i in range(len(group))]
+    return df.select("*", *[F.struct(F.col(c)).alias(n) for c, n in zip(group, names)]), names
+
+
 def bucketed_rank(
     df: DataFrame,
     group: Sequence[str],
@@ -38,23 +52,30 @@ def bucketed_rank(
 ) -> DataFrame:
     """1-based position of each row within its group under ``order``.
 
-    ``buckets`` must be monotone in ``order``: every row of an earlier bucket
-    sorts before every row of a later one.  Rows must be distinct under
+    ``buckets`` must be monotone in ``order``, nulls last: every row of an
+    earlier bucket sorts before every row of a later one.  Rows must be distinct under
     ``order`` within a group, so positions have no ties or gaps.
     """
     bnames = [f"_b{i}" for i in range(len(buckets))]
-    tagged = df.select("*", *[b.alias(n) for b, n in zip(buckets, bnames)])
+    tagged, group = _with_plain_keys(df.select("*", *[F.struct(b.isNull(), b).alias(n) for b, n in zip(buckets, bnames)]), group)
     within = Window.partitionBy(*group, *bnames).orderBy(*order)
     tagged = tagged.withColumn("_local", F.row_number().over(within))
     counts = tagged.groupBy(*group, *bnames).agg(F.count(F.lit(1)).alias("_n"))
-    prior = Window.partitionBy(*group).orderBy(*[F.col(n).asc_nulls_last() for n in bnames]).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    prior = Window.partitionBy(*group).orderBy(*bnames).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*group, *bnames, F.coalesce(F.sum("_n").over(prior), F.lit(0)).alias("_offset"))
-    joined = join_on_keys(tagged, offsets, [*group, *bnames])
-    return joined.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int")).drop(
-        "_local", "_offset", *bnames
-    )
+    joined = tagged.join(offsets, [*group, *bnames])
+    return joined.select(*df.columns, (F.col("_offset") + F.col("_local")).cast("int").alias(name))
+
+
+def _bucket(order_col: str, bucket_size: int) -> Column:
+    return F.floor(F.col(order_col) / F.lit(Decimal(bucket_size))).alias("_bucket")
+
+
+def even_bucket_size(df: DataFrame, order_col: str, rows: int = ROWS_PER_BUCKET) -> int:
+    """A bucket size at which buckets hold ``rows`` rows on average, however
+    densely the values of ``order_col`` lie."""
+    n, low, high = df.agg(F.count(order_col), F.min(order_col), F.max(order_col)).first()
+    return max(1, (int(high) - int(low)) * rows // n) if n else 1
 
 
 def prior_max(
@@ -73,8 +94,7 @@ def prior_max(
     carried forward over the small per-bucket table, gives the maximum of all
     earlier buckets.
     """
-    b = F.floor(F.col(order_col) / F.lit(bucket_size)).alias("_bucket")
-    tagged = df.select("*", b)
+    tagged, group = _with_plain_keys(df.select("*", _bucket(order_col, bucket_size)), group)
     within = (
         Window.partitionBy(*group, "_bucket").orderBy(F.col(order_col)).rowsBetween(Window.unboundedPreceding, -1)
     )
@@ -82,10 +102,8 @@ def prior_max(
     per_bucket = tagged.groupBy(*group, "_bucket").agg(F.max(value_col).alias("_bmax"))
     earlier = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = per_bucket.select(*group, "_bucket", F.max("_bmax").over(earlier).alias("_before"))
-    joined = join_on_keys(tagged, carried, [*group, "_bucket"])
-    return joined.withColumn(name, F.greatest(F.col("_in_bucket"), F.col("_before"))).drop(
-        "_bucket", "_in_bucket", "_before"
-    )
+    joined = tagged.join(carried, [*group, "_bucket"])
+    return joined.select(*df.columns, F.greatest("_in_bucket", "_before").alias(name))
 
 
 def previous_row(
@@ -105,11 +123,11 @@ def previous_row(
     bucket, carried forward over the small per-bucket table.
     """
     row = F.struct(*[F.col(v) for v in values])
-    tagged = df.select("*", F.floor(F.col(order_col) / F.lit(bucket_size)).alias("_bucket"))
+    tagged, group = _with_plain_keys(df.select("*", _bucket(order_col, bucket_size)), group)
     within = Window.partitionBy(*group, "_bucket").orderBy(F.col(order_col))
     tagged = tagged.withColumn("_lag", F.lag(row).over(within))
     last_of_bucket = tagged.groupBy(*group, "_bucket").agg(F.max_by(row, F.col(order_col)).alias("_last"))
     earlier = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = last_of_bucket.select(*group, "_bucket", F.last("_last", ignorenulls=True).over(earlier).alias("_carried"))
-    joined = join_on_keys(tagged, carried, [*group, "_bucket"])
-    return joined.withColumn(name, F.coalesce(F.col("_lag"), F.col("_carried"))).drop("_bucket", "_lag", "_carried")
+    joined = tagged.join(carried, [*group, "_bucket"])
+    return joined.select(*df.columns, F.coalesce("_lag", "_carried").alias(name))

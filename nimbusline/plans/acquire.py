@@ -19,8 +19,9 @@ from pyspark.sql import types as T
 from nimbusline.functions.convert import clock_text
 from nimbusline.operators.messages import is_json_object, raw_conditions
 from nimbusline.schema import REQUIRED_PATHS
-from nimbusline.session import prepare
-from nimbusline.sources.tables import API_RESPONSES, LOCATIONS, read_table, spread
+from nimbusline.session import prepare, run_dir
+from nimbusline.sources.tables import API_RESPONSES, LOCATIONS, read_table
+from nimbusline.sources.topic import publish
 
 # The weather service's current-conditions address, and the image address
 # around an icon code.
@@ -61,7 +62,7 @@ _PRESENCE = T.StructType(
 
 def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
-    return spread(read_table(spark, tables_dir, API_RESPONSES))
+    return read_table(spark, tables_dir, API_RESPONSES)
 
 
 def _required_value(p: Column, path: str) -> Column:
@@ -263,8 +264,12 @@ def acquire_observations(responses: DataFrame, budget: int = RETRY_ATTEMPTS) ->
 
 
 def acquire_observations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Topic records the producer publishes for the recorded polls."""
-    return acquire_observations(_responses(spark, tables_dir))
+    """Publishes the topic records of the recorded polls to a new folder;
+    returns what was published."""
+    records = acquire_observations(_responses(spark, tables_dir))
+    folder = run_dir(spark, "topic")
+    publish(records, folder)
+    return spark.read.schema(records.schema).parquet(folder)
 
 
 def request_url(city: Column) -> Column:

@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nimbusline.functions.convert import DT_PATTERN, event_time, hour_minute, hundredths, mean_of_hundredths, round2
@@ -35,7 +35,7 @@ from nimbusline.functions.display import (
     with_unit,
 )
 from nimbusline.operators.keyed import first_seen_wins, last_write_wins
-from nimbusline.operators.ordering import bucketed_rank, join_on_keys, previous_row, prior_max
+from nimbusline.operators.ordering import bucketed_rank, even_bucket_size, join_on_keys, previous_row, prior_max
 from nimbusline.schema import DEFAULT_KEYS, STATION, STORED_COLUMNS
 from nimbusline.session import prepare
 from nimbusline.sources.tables import READINGS, read_table
@@ -45,13 +45,6 @@ DEFAULT_STATION_ID = 3000000
 DEFAULT_RANGE_START = "2026-04-01"
 DEFAULT_RANGE_END = "2026-05-01"
 
-# Within-station buckets: one hour of readings for time order, a span of
-# arrival numbers for arrival order, and for dt text that is not a time, its
-# first 16 characters (a minute of ISO text); a fixed-length prefix keeps
-# the text order between buckets.
-SEQ_BUCKET = 1 << 16
-UNTIMED_PREFIX = 16
-
 LATEST_FIELDS = [
     "weather_icon",
     "temp_celsius",
@@ -102,6 +95,32 @@ def keyed_rows(
     return kept
 
 
+def timed_rows(log: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Every log row with a valid time, repeated writes included.
+
+    Enough for a report on a station's newest row or its time range: of the
+    rows with the greatest time, the latest write is also the one that the key
+    resolution keeps, so the log need not be resolved first.
+    """
+    rows = log.where(F.col("dt").rlike(DT_PATTERN)).select(*dict.fromkeys(["dt", "seq", "pos", *cols]))
+    return rows.withColumn("event_time", event_time("dt")).where(F.col("event_time").isNotNull())
+
+
+def newest_first() -> Column:
+    """Greater for a newer row: by time, then arrival, then the first condition."""
+    return F.struct(F.col("event_time"), F.col("seq"), -F.col("pos"))
+
+
+def untimed_bucket(dt: Column) -> Column:
+    """Splits dt texts that are no time, in text order: ISO text by the hour,
+    other text, such as epoch seconds, by its first six characters.
+
+    The fifth character tells the two apart and lies within both prefixes, so
+    the order between buckets is the order of their texts.
+    """
+    return F.when(F.substring(dt, 5, 1) == "-", F.substring(dt, 1, 13)).otherwise(F.substring(dt, 1, 6))
+
+
 def station_summary(rows: DataFrame, by: Sequence[str] = STATION) -> DataFrame:
     """Per group: count, mean of rounded Celsius, latest rounded Celsius (by
     time, then arrival), first and last time."""
@@ -117,10 +136,10 @@ def station_summary(rows: DataFrame, by: Sequence[str] = STATION) -> DataFrame:
 
 
 def latest_values(rows: DataFrame, by: Sequence[str] = STATION) -> DataFrame:
-    """Per group, the highlight values of the newest row (time, then
-    arrival), all from that one row; a null there stays null."""
+    """Per group, the highlight values of the newest row (see
+    ``newest_first``), all from that one row; a null there stays null."""
     row = F.struct(F.col("event_time"), *[F.col(c) for c in LATEST_FIELDS])
-    newest = F.max_by(row, F.struct(F.col("event_time"), F.col("seq"))).alias("_latest")
+    newest = F.max_by(row, newest_first()).alias("_latest")
     out = rows.groupBy(*by).agg(newest)
     cols = [F.col(f"_latest.{c}").alias(c) for c in ["event_time", *LATEST_FIELDS]]
     return out.select(*by, *cols).withColumn("temp_celsius", round2("temp_celsius"))
@@ -198,15 +217,15 @@ def ordered_history(log: DataFrame, by: Sequence[str] = STATION) -> DataFrame:
     """Each group's keyed history with its 1-based time rank (null times
     last, then dt text, then seq).
 
-    Hour buckets of the time (and fixed-length dt prefixes for unparseable
-    times) split a busy station; the rank is the bucket's offset plus the position inside
-    the bucket.
+    Hour buckets of the time, and prefixes of dt text that is no time, split a
+    busy station; the rank is the bucket's offset plus the position inside the
+    bucket.
     """
     rows = keyed_rows(log, cols=[*by, "dt", "seq", "pos"], valid_time_only=False).drop("pos")
     t = F.col("event_time")
     buckets = [
-        t.isNull().cast("int"),
-        F.when(t.isNotNull(), F.date_format(t, "yyyy-MM-dd HH")).otherwise(F.substring("dt", 1, UNTIMED_PREFIX)),
+        t.isNull().cast("string"),
+        F.when(t.isNotNull(), F.date_format(t, "yyyy-MM-dd HH")).otherwise(untimed_bucket(F.col("dt"))),
     ]
     order = [t.asc_nulls_last(), F.col("dt").asc(), F.col("seq").asc()]
     return bucketed_rank(rows, by, buckets, order).select(*by, "dt", "seq", "event_time", "rank")
@@ -218,10 +237,9 @@ def ordered_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def newest_row(log: DataFrame) -> DataFrame:
-    """The single newest keyed row across all stations (time, then arrival),
-    found with a distributed top-1."""
-    rows = keyed_rows(log.select(*STORED_COLUMNS))
-    return rows.orderBy(F.col("event_time").desc(), F.col("seq").desc()).limit(1)
+    """The single newest row across all stations (see ``newest_first``), found
+    with a distributed top-1."""
+    return timed_rows(log, STORED_COLUMNS).select(*STORED_COLUMNS, "event_time").orderBy(newest_first().desc()).limit(1)
 
 
 def newest_row_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -299,7 +317,7 @@ def average_label_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def time_extent(log: DataFrame, by: Sequence[str] = STATION) -> DataFrame:
-    rows = keyed_rows(log, cols=[*by, "dt", "seq", "pos"])
+    rows = timed_rows(log, by)
     return rows.groupBy(*by).agg(F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time"))
 
 
@@ -309,8 +327,7 @@ def time_extent_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_observation(log: DataFrame, by: Sequence[str] = STATION) -> DataFrame:
-    rows = keyed_rows(log, cols=[*by, "dt", "seq", "pos", *LATEST_FIELDS])
-    return latest_values(rows, by)
+    return latest_values(timed_rows(log, [*by, *LATEST_FIELDS]), by)
 
 
 def latest_observation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -408,11 +425,13 @@ def summary_for_date_range(
 ) -> DataFrame:
     """The station summary over readings in [start, end) (UTC days).
 
-    The range becomes a dt text range, which prunes Parquet row groups and,
-    on a log partitioned by ``obs_date``, whole day folders.
+    Days may be written in any ISO form.  The range becomes a dt text range,
+    which prunes Parquet row groups, and on a log with the column ``obs_date``
+    also a range of days, which prunes whole day folders.
     """
-    _dt.date.fromisoformat(start)
-    _dt.date.fromisoformat(end)
+    start, end = (_dt.date.fromisoformat(day).isoformat() for day in (start, end))
+    if "obs_date" in log.columns:
+        log = log.where((F.col("obs_date") >= F.lit(start).cast("date")) & (F.col("obs_date") < F.lit(end).cast("date")))
     rows = keyed_rows(log, cols=[*by, "dt", "seq", "pos", "temp_celsius"], dt_range=(start, end))
     return station_summary(rows, by)
 
@@ -491,11 +510,11 @@ def corrections_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return corrections_audit(_readings(spark, tables_dir))
 
 
-def late_readings(log: DataFrame, by: Sequence[str] = STATION, seq_bucket: int = SEQ_BUCKET) -> DataFrame:
+def late_readings(log: DataFrame, by: Sequence[str] = STATION) -> DataFrame:
     """Keyed readings that arrived after a newer reading of their station,
     with how many seconds behind the newest earlier arrival they were."""
     rows = keyed_rows(log, cols=[*by, "dt", "seq", "pos"]).drop("pos")
-    rows = prior_max(rows, by, "seq", "event_time", seq_bucket, "_newest_before")
+    rows = prior_max(rows, by, "seq", "event_time", even_bucket_size(log, "seq"), "_newest_before")
     behind = F.unix_seconds(F.col("_newest_before")) - F.unix_seconds(F.col("event_time"))
     return rows.select(*by, "dt", "seq", "event_time", behind.alias("behind_seconds")).where(
         F.col("behind_seconds") > 0

@@ -30,23 +30,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Deal a table's rows evenly over the task slots when it arrives in
-    fewer splits than the cluster has slots.
-
-    Parsing JSON payloads is the CPU-heavy step of ingest; a table stored as
-    one small file or one row group would otherwise be parsed by one task.
-    Rows are hashed by a per-row id, not by a key, so many copies of one
-    record still spread out; the id follows from the scan position, so a
-    retried task sees the same rows.  A large input already arrives in many
-    splits and is left as it is.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    return df.withColumn("_row_id", F.monotonically_increasing_id()).repartition(slots, "_row_id").drop("_row_id")
-
-
 def table_scan(spark: SparkSession, tables_dir: str, name: str = READINGS) -> DataFrame:
     """Every row and column of the stored observation log, in stored order.
 

@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from nimbusline.operators.keyed import last_write_wins
-from nimbusline.operators.messages import celsius_rows, flat_rows, quarantine, with_celsius
+from nimbusline.operators.messages import celsius_rows, quarantine
 from nimbusline.plans.ingest import read_keyed
-from nimbusline.schema import DEFAULT_KEYS, FLAT_WITH_ORDER
-from nimbusline.session import prepare, run_dir
+from nimbusline.schema import DEFAULT_KEYS
+from nimbusline.session import prepare_stream, run_dir
 from nimbusline.sources.tables import MESSAGES, table_path
 from nimbusline.sources.topic import read_file_stream
 
@@ -76,17 +76,6 @@ def start_quarantine(
     return with_trigger(writer, available_now, interval).start(path)
 
 
-def start_preview(stream: DataFrame, name: str) -> StreamingQuery:
-    """Flat rows with double-precision Celsius, appended to an in-memory
-    table queryable by ``name`` while the stream runs.
-
-    The memory sink lives in the Spark driver: it is for inspecting a stream,
-    not for storing one.
-    """
-    rows = with_celsius(flat_rows(stream), narrow=False).select(*FLAT_WITH_ORDER)
-    return rows.writeStream.format("memory").queryName(name).outputMode("append").start()
-
-
 def start_passthrough(stream: DataFrame, path: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Topic records as read: arrival number, broker time and payload."""
     writer = (
@@ -102,11 +91,8 @@ def start_passthrough(stream: DataFrame, path: str, checkpoint: str, available_n
 
 
 def _topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prepare(spark)
-    # The topic table is one file: deal each trigger over the task slots.
-    return read_file_stream(
-        spark, table_path(tables_dir, MESSAGES), spread_to=spark.sparkContext.defaultParallelism
-    )
+    prepare_stream(spark)
+    return read_file_stream(spark, table_path(tables_dir, MESSAGES))
 
 
 def stream_source_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,13 +125,3 @@ def stream_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     q1.awaitTermination()
     q2.awaitTermination()
     return spark.read.parquet(bad).select("seq", "msg_partition", "msg_offset", "value", "reason")
-
-
-def preview_sink_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ingest stream's flat rows in an in-memory preview table."""
-    stream = _topic(spark, tables_dir)
-    name = "preview_" + os.path.basename(run_dir(spark, "p")).rsplit("-", 1)[-1]
-    q = start_preview(stream, name)
-    q.processAllAvailable()
-    q.stop()
-    return spark.table(name)

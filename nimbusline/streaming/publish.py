@@ -1,112 +1,67 @@
-"""Streaming acquire: publish topic records as the fetch log streams in.
+"""Publishing the producer's records while the fetch log streams in.
 
-Attempts of one poll can arrive in different triggers, and out of order.  A
-poll's record is published once its winning attempt is known: a valid reply
-at attempt k within the budget, with attempts 1..k-1 all seen and failed.
-The per-poll state is a few integers (plus a waiting record when a valid
-reply arrives before an earlier failed attempt), kept in the state store.
-Record values are built on the JVM before the state step, so Python only
-sees small rows.
+A poll's attempts may arrive in different triggers.  The stream keeps each
+poll's valid attempt as aggregation state and publishes it in the trigger in
+which the poll first had one, so a poll gives one record and a failed poll
+none.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from nimbusline.functions.convert import clock_text
 from nimbusline.plans.acquire import RETRY_ATTEMPTS, producer_record, with_reply_check
-from nimbusline.session import prepare, run_dir, ship_package
+from nimbusline.session import prepare_stream, run_dir
 from nimbusline.sources.tables import API_RESPONSES, table_path
-from nimbusline.sources.topic import kafka_sink_options, read_file_stream
+from nimbusline.sources.topic import publish, read_file_stream
+from nimbusline.streaming.ingest import with_trigger
+from nimbusline.streaming.state import batch_path, new_arrivals
 
-_OUT = "poll_id long, location_id long, value binary, msg_key binary"
-_STATE = "done boolean, failed_mask long, pending_attempt int, pending_location long, pending_value binary"
 
-
-def attempt_rows(responses: DataFrame, budget: int = RETRY_ATTEMPTS) -> DataFrame:
-    """Each attempt within the budget with its validity and, when valid, the
-    record the producer would publish for it."""
-    checked = with_reply_check(responses.where(F.col("attempt") <= budget)).withColumn(
-        "valid", F.col("reason").isNull()
-    )
+def successful_polls(responses: DataFrame, budget: int = RETRY_ATTEMPTS) -> DataFrame:
+    """Per poll with a valid attempt within the budget: the record of the
+    earliest one (``_row``) and the trigger times at which the poll had first
+    and last valid attempts.  Run in update mode."""
+    valid = with_reply_check(responses.where(F.col("attempt") <= budget)).where(F.col("reason").isNull())
     value = F.encode(producer_record(F.col("body"), clock_text("requested_at")), "UTF-8")
-    return checked.select(
-        "poll_id",
-        "location_id",
-        F.col("attempt").cast("int").alias("attempt"),
-        "valid",
-        F.when(F.col("valid"), value).alias("value"),
-    )
-
-
-def _resolve_poll(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    done, failed, p_attempt, p_location, p_value = (False, 0, None, None, None)
-    if state.exists:
-        done, failed, p_attempt, p_location, p_value = state.get
-    rows = [pdf for pdf in batches if len(pdf)]
-    if done:
-        return
-    candidates: dict[int, tuple] = {}
-    if p_attempt is not None:
-        candidates[int(p_attempt)] = (p_location, p_value)
-    for pdf in rows:
-        for attempt, valid, location, value in zip(pdf["attempt"], pdf["valid"], pdf["location_id"], pdf["value"]):
-            if valid:
-                candidates.setdefault(int(attempt), (int(location), value))
-            else:
-                failed |= 1 << int(attempt)
-    if not candidates:
-        state.update((False, failed, None, None, None))
-        return
-    k = min(candidates)
-    location, value = candidates[k]
-    if all(failed & (1 << j) for j in range(1, k)):
-        state.update((True, failed, None, None, None))
-        yield pd.DataFrame({"poll_id": [key[0]], "location_id": [location], "value": [value], "msg_key": [None]})
-    else:
-        state.update((False, failed, k, location, value))
-
-
-def published_records(responses: DataFrame, budget: int = RETRY_ATTEMPTS) -> DataFrame:
-    """Stream of one unkeyed record per successful poll."""
-    return attempt_rows(responses, budget).groupBy("poll_id").applyInPandasWithState(
-        _resolve_poll, _OUT, _STATE, "append", GroupStateTimeout.NoTimeout
+    rows = valid.select("poll_id", "attempt", value.alias("value"), F.current_timestamp().alias("_seen_at"))
+    return rows.groupBy("poll_id").agg(
+        F.min_by(F.struct("value", F.lit(None).cast("binary").alias("msg_key")), F.col("attempt")).alias("_row"),
+        F.min("_seen_at").alias("_first_seen"),
+        F.max("_seen_at").alias("_last_seen"),
     )
 
 
 def start_publish(
-    records: DataFrame,
+    responses: DataFrame,
     checkpoint: str,
     folder: str | None = None,
     bootstrap_servers: str | None = None,
     available_now: bool = False,
+    interval: str | None = None,
 ) -> StreamingQuery:
-    """Append records to the topic (Kafka) or, without a broker, a folder."""
-    out = records.select("value", F.col("msg_key").alias("key" if bootstrap_servers else "msg_key"))
-    writer = out.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-    if bootstrap_servers:
-        writer = writer.format("kafka").options(**kafka_sink_options(bootstrap_servers))
-    else:
-        writer = writer.format("parquet").option("path", folder)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    """Append the record of each successful poll to the topic (Kafka) or,
+    without a broker, to a folder of its own for each trigger, which a replayed
+    trigger overwrites."""
+
+    def send(batch: DataFrame, batch_id: int) -> None:
+        publish(new_arrivals(batch), folder and batch_path(folder, batch_id), bootstrap_servers)
+
+    writer = successful_polls(responses).writeStream.outputMode("update").foreachBatch(send)
+    return with_trigger(writer.option("checkpointLocation", checkpoint), available_now, interval).start()
 
 
 def stream_publish_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records published while the fetch log streams in; returns the folder."""
-    prepare(spark)
-    ship_package(spark)
+    prepare_stream(spark)
     path = table_path(tables_dir, API_RESPONSES)
     responses = read_file_stream(spark, path, schema=spark.read.parquet(path).schema)
     base = run_dir(spark, "stream_publish")
     folder = os.path.join(base, "topic")
-    start_publish(published_records(responses), os.path.join(base, "checkpoint"), folder=folder, available_now=True).awaitTermination()
-    return spark.read.parquet(folder).select("value", "msg_key")
+    start_publish(responses, os.path.join(base, "checkpoint"), folder=folder, available_now=True).awaitTermination()
+    return spark.read.schema("value binary, msg_key binary").parquet(folder).select("value", "msg_key")

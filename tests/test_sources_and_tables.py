@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from nimbusline.plans.ingest import ensure_table, ingest_batch
 from nimbusline.session import run_dir, shared_dir
-from nimbusline.sources.topic import TOPIC, kafka_sink_options, kafka_source_options
+from nimbusline.sources.topic import TOPIC, arrival_number, kafka_sink_options, kafka_source_options
 
 
 def test_kafka_source_options():
@@ -16,6 +18,7 @@ def test_kafka_source_options():
         "subscribe": TOPIC,
         "startingOffsets": "earliest",
         "failOnDataLoss": "false",
+        "maxOffsetsPerTrigger": "50000000",
     }
     assert kafka_source_options("b:1", "t", min_partitions=64)["minPartitions"] == "64"
 
@@ -45,3 +48,12 @@ def test_table_created_once_and_refilled(spark, sf0001):
     again = ingest_batch(spark, messages, path, name="observations_table_test")
     assert again.count() == n
     assert again.groupBy("id", "dt").count().where("count > 1").count() == 0
+
+
+def test_arrival_numbers_tell_all_broker_records_apart(spark):
+    """By time, then partition, then offset, also within one millisecond."""
+    rows = [("2026-03-01 00:00:00.001", p, o) for p in (0, 1, 1024, 99_999) for o in (0, 1, 5_000_000_000)]
+    rows += [("2026-03-01 00:00:00.002", 0, 0)]
+    records = spark.createDataFrame(rows, "t string, p int, o long").select(arrival_number(F.to_timestamp("t"), F.col("p"), F.col("o")).alias("seq"))
+    numbers = [r.seq for r in records.collect()]
+    assert numbers == sorted(set(numbers)) and len(numbers) == len(rows)

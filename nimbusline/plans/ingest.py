@@ -9,7 +9,7 @@ resolved (one row per key), and the append-only log is resolved on read.
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +30,7 @@ from nimbusline.operators.messages import (
     with_celsius,
 )
 from nimbusline.functions.convert import event_time, utc_date
-from nimbusline.schema import DEFAULT_KEYS, FLAT_WITH_ORDER, KEYED_COLUMNS
+from nimbusline.schema import DEFAULT_KEYS, FLAT_WITH_ORDER, KEYED_SCHEMA
 from nimbusline.session import prepare, run_dir
 from nimbusline.sources.tables import MESSAGES, READINGS, read_table
 
@@ -50,43 +50,48 @@ def _table_name(label: str, path: str) -> str:
 
 
 def ensure_table(spark: SparkSession, name: str, path: str, like: DataFrame, partition_by: Sequence[str] = ()) -> None:
-    """Create a Parquet table at ``path`` with the columns of ``like`` if no
-    table of that name exists yet."""
+    """Create a Parquet table at ``path`` with the columns of ``like``, and the
+    namespace that its name may start with, where they do not exist yet."""
+    if "." in name:
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name.rsplit('.', 1)[0]}")
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in like.schema.fields)
     parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet{parts} LOCATION '{path}'")
 
 
-def write_table(
-    df: DataFrame,
-    path: str,
-    mode: str,
-    partition_by: Sequence[str] = (),
-    cluster_by: Sequence[str] = (),
+def write_days(df: DataFrame, path: str, mode: str) -> None:
+    """Write rows below ``path`` with a folder for each ``obs_date``.
+
+    The rows are dealt out by day just before the write, and a day too large
+    for one task is split.  In mode ``overwrite`` only the days that ``df``
+    holds are replaced, when all their new files are there.
+    """
+    writer = df.hint("rebalance", PARTITION_COLUMN).write.mode(mode).option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(PARTITION_COLUMN).parquet(path)
+
+
+def replace_days(
+    spark: SparkSession, path: str, new: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> None:
-    """Write Parquet files at ``path``.
-
-    ``partition_by`` makes one folder per value; rows are range-partitioned
-    by those columns first, so each task writes a few contiguous folders
-    instead of one file per folder.  ``cluster_by`` range-partitions and
-    sorts the rows without folders: every file then covers a narrow range of
-    those columns, and Parquet statistics let readers skip files outside a
-    filter.  The range key ends with a per-row id, so sampled bounds can
-    split even a group of identical rows (a busy day, or many copies of one
-    record) across tasks.
+    """Merge new rows into the table at ``path``, whose keys lie within a day.
+
+    The new rows are computed once, into a scratch table.  Only the days they
+    touch are read, merged and replaced; all others stay as they are.
     """
-    order = [*partition_by, *cluster_by]
-    if order:
-        cols = [F.col(c).asc_nulls_last() for c in order]
-        df = df.repartitionByRange(*cols, F.monotonically_increasing_id()).sortWithinPartitions(*cols)
-    writer = df.write.format("parquet").mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+    scratch = run_dir(spark, "new_rows")
+    new.write.parquet(scratch)
+    new = spark.read.schema(new.schema).parquet(scratch)
+    # One entry for each calendar day in the batch.
+    days = [r[0] for r in new.select(PARTITION_COLUMN).distinct().collect()]
+    dated = F.coalesce(F.col(PARTITION_COLUMN).isin([d for d in days if d is not None]), F.lit(False))
+    touched = dated | F.col(PARTITION_COLUMN).isNull() if None in days else dated
+    stored = spark.read.schema(new.schema).parquet(path).where(touched).select(*new.columns)
+    write_days(merge(stored, new), path, "overwrite")
 
 
-def read_keyed(spark: SparkSession, path: str, columns: Sequence[str] = KEYED_COLUMNS) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
+def read_keyed(spark: SparkSession, path: str, schema: T.StructType = KEYED_SCHEMA) -> DataFrame:
+    """The rows of a table or log that ingest wrote, also when it has none."""
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 # ------------------------------------------------------------ per-step views
@@ -179,8 +184,8 @@ def quarantine_messages(spark: SparkSession, messages: DataFrame, path: str, nam
     bad = quarantine(messages)
     if name:
         ensure_table(spark, name, path, bad)
-    write_table(bad, path, "append")
-    return spark.read.parquet(path).select(*bad.columns)
+    bad.write.mode("append").parquet(path)
+    return read_keyed(spark, path, bad.schema)
 
 
 def quarantine_bad_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -193,11 +198,6 @@ def quarantine_bad_messages_job(spark: SparkSession, tables_dir: str) -> DataFra
 # --------------------------------------------------------------------- tables
 
 
-# The keyed table is clustered by day, then station: date-range reports skip
-# files by their statistics, without a folder per day.
-KEYED_CLUSTER = (PARTITION_COLUMN, "id")
-
-
 def ingest_batch(
     spark: SparkSession,
     messages: DataFrame,
@@ -207,34 +207,28 @@ def ingest_batch(
 ) -> DataFrame:
     """Backfill topic records into the keyed observation table.
 
-    The table is created if absent, then written with one row per key: the
-    highest ``seq``, then the lowest ``pos``, over the records and whatever
-    the table held before.  Returns the table's content afterwards.
+    The table is created if absent and has a folder for each day; ``keys``
+    must hold dt, which fixes the day.  It keeps one row per key: the highest
+    ``seq``, then the lowest ``pos``, over the records and what the touched days
+    held before.  Returns the table's content afterwards.
     """
-    rows = celsius_rows(messages)
+    rows = last_write_wins(celsius_rows(messages), keys=keys)
     if name:
-        ensure_table(spark, name, path, rows)
-    existing = _existing(spark, path)
-    if existing is not None:
-        staged = path.rstrip("/") + "-next"
-        write_table(last_write_wins(rows.unionByName(existing), keys=keys), staged, "overwrite", cluster_by=KEYED_CLUSTER)
-        write_table(read_keyed(spark, staged), path, "overwrite")
+        ensure_table(spark, name, path, rows, [PARTITION_COLUMN])
+    if _holds_files(spark, path):
+        replace_days(spark, path, rows, lambda stored, new: last_write_wins(stored.unionByName(new), keys=keys))
     else:
-        write_table(last_write_wins(rows, keys=keys), path, "overwrite", cluster_by=KEYED_CLUSTER)
+        write_days(rows, path, "append")
     if name:
-        spark.sql(f"REFRESH TABLE {name}")
-    return read_keyed(spark, path)
+        spark.catalog.recoverPartitions(name)
+        spark.catalog.refreshTable(name)
+    return read_keyed(spark, path, rows.schema)
 
 
-def _existing(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table's current rows, or None when it holds no files yet."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path) or not any(
-        not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(jvm_path)
-    ):
-        return None
-    return spark.read.parquet(path).select(*KEYED_COLUMNS)
+def _holds_files(spark: SparkSession, path: str) -> bool:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.exists(folder) and any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(folder))
 
 
 def ingest_messages_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -258,11 +252,7 @@ def append_flat_log(spark: SparkSession, messages: DataFrame, path: str) -> None
     Nothing is keyed or dropped; earlier files are never rewritten.  Readers
     resolve keys with last write wins.
     """
-    write_table(celsius_rows(messages), path, "append", [PARTITION_COLUMN])
-
-
-def read_flat_log(spark: SparkSession, path: str) -> DataFrame:
-    return read_keyed(spark, path)
+    write_days(celsius_rows(messages), path, "append")
 
 
 def append_flat_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -270,7 +260,7 @@ def append_flat_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     messages = _messages(spark, tables_dir)
     path = run_dir(spark, "flat_log")
     append_flat_log(spark, messages, path)
-    return read_flat_log(spark, path)
+    return read_keyed(spark, path)
 
 
 def with_day(df: DataFrame) -> DataFrame:
@@ -281,56 +271,29 @@ def with_day(df: DataFrame) -> DataFrame:
     return df.withColumn(PARTITION_COLUMN, utc_date(event_time("dt")))
 
 
-UPSERT_COLUMNS = [*FLAT_WITH_ORDER, "from_new"]
+# Names the upsert that wrote a row last; null for a row that none has touched.
+WRITTEN_BY = "written_by"
 
 
 def write_upsert_table(stored: DataFrame, path: str) -> None:
-    """Store flat rows as an upsert target: one row per key (last write
-    wins), partitioned by day, each row marked as not coming from an
-    upsert."""
+    """Store flat rows as an upsert target: one row per key (last write wins),
+    with a folder for each day."""
     keyed = last_write_wins(stored.select(*FLAT_WITH_ORDER))
-    rows = with_day(keyed.withColumn("from_new", F.lit(False)))
-    write_table(rows, path, "overwrite", [PARTITION_COLUMN])
+    write_days(with_day(keyed.withColumn(WRITTEN_BY, F.lit(None).cast("string"))), path, "append")
 
 
 def upsert_keyed_table(spark: SparkSession, path: str, new_rows: DataFrame) -> DataFrame:
-    """Upsert new flat rows into the day-partitioned keyed table at ``path``.
-
-    Only the days the new rows touch are read (partition pruning) and
-    merged: one row per key, the new row winning.  The merged days are
-    written to a staging folder, since Spark cannot overwrite a folder it is
-    reading, and then replace just those day folders of the table (dynamic
-    partition overwrite); every other day stays as it is.  Returns the
-    table's content afterwards.
+    """Upsert new flat rows into the keyed table at ``path``, a new row winning
+    over the stored one of its key (see ``replace_days``).
+
+    Returns the table's content afterwards; ``from_new`` marks the rows that
+    this upsert wrote.
     """
-    cols = FLAT_WITH_ORDER
-    new = with_day(new_rows.select(*cols))
-    # Read with the table's schema: a folder holding only the null day would
-    # otherwise have its day column inferred as VOID.
-    schema = T.StructType(
-        [*new.select(*cols).schema.fields, T.StructField("from_new", T.BooleanType()), new.schema[PARTITION_COLUMN]]
-    )
-    # One entry per calendar day touched: bounded by the dates in the batch.
-    days = [r[0] for r in new.select(PARTITION_COLUMN).distinct().collect()]
-    present = [d for d in days if d is not None]
-    touched_days = F.col(PARTITION_COLUMN).isin(present) if present else F.lit(False)
-    if len(present) < len(days):
-        touched_days = touched_days | F.col(PARTITION_COLUMN).isNull()
-    stored = spark.read.schema(schema).parquet(path).where(touched_days).select(*cols)
-    merged = with_day(upsert(stored, new.select(*cols), cols))
-    staged = path.rstrip("/") + "-staged"
-    write_table(merged, staged, "overwrite", [PARTITION_COLUMN])
-    (
-        spark.read.schema(schema)
-        .parquet(staged)
-        .select(*UPSERT_COLUMNS, PARTITION_COLUMN)
-        .write.format("parquet")
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION_COLUMN)
-        .save(path)
-    )
-    return spark.read.schema(schema).parquet(path).select(*UPSERT_COLUMNS)
+    this = os.path.basename(run_dir(spark, "upsert"))
+    new = with_day(new_rows.select(*FLAT_WITH_ORDER, F.lit(this).alias(WRITTEN_BY)))
+    replace_days(spark, path, new, lambda stored, new: upsert(stored, new, new.columns).drop("from_new"))
+    table = read_keyed(spark, path, new.schema)
+    return table.select(*FLAT_WITH_ORDER, F.col(WRITTEN_BY).eqNullSafe(F.lit(this)).alias("from_new"))
 
 
 def upsert_keyed_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:

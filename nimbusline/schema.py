@@ -156,6 +156,31 @@ STORED_COLUMNS: list[str] = ["seq", "pos", "id"] + [c for c in FLAT_COLUMNS if c
 # Keyed table rows: flat rows with their parsed time and UTC day.
 KEYED_COLUMNS: list[str] = FLAT_WITH_ORDER + ["event_time", "obs_date"]
 
+
+
+def _flat_types() -> dict[str, T.DataType]:
+    """The type of each flat column, as the payload's schema has it."""
+    types = {name: CONDITION[field].dataType for field, name in CONDITION_FIELDS}
+    for path, name in MESSAGE_FIELDS:
+        found: T.DataType = OBSERVATION
+        for part in path.split("."):
+            found = found[part].dataType
+        types[name] = found
+    return types
+
+
+# Keyed rows are read back with this schema: without rows, or with rows of no
+# valid day alone, the files do not tell it.
+KEYED_SCHEMA = T.StructType(
+    [T.StructField(c, _flat_types()[c]) for c in FLAT_COLUMNS]
+    + [
+        T.StructField("seq", T.LongType()),
+        T.StructField("pos", T.IntegerType()),
+        T.StructField("event_time", T.TimestampType()),
+        T.StructField("obs_date", T.DateType()),
+    ]
+)
+
 # Default row identity and grouping.  ``("dt",)`` keys on the second alone,
 # as a store with dt as its whole key does.
 DEFAULT_KEYS: tuple[str, ...] = ("id", "dt")

@@ -133,7 +133,7 @@ def resolve_polls(responses: DataFrame, budget: int = RETRY_ATTEMPTS) -> DataFra
         failure_text(F.col("error"), F.col("http_status"), F.col("reason")).alias("_failure"),
     )
     considered = F.col("attempt") <= budget
-    win = F.min(F.when(considered & F.col("_valid"), F.struct("attempt", "response_id", "body", "requested_at")))
+    win = F.min(F.when(considered & F.col("_valid"), F.struct("attempt", "response_id", "body", "requested_at", "location_id")))
     return tried.groupBy("poll_id").agg(
         F.min("location_id").alias("location_id"),
         win.alias("win"),
@@ -189,6 +189,34 @@ def poll_outcomes_by_location_job(spark: SparkSession, tables_dir: str) -> DataF
     return poll_outcomes(_responses(spark, tables_dir))
 
 
+def repeated_observations(responses: DataFrame, budget: int = RETRY_ATTEMPTS) -> DataFrame:
+    """Per location, how many successful polls brought an observation already
+    seen, and how old the observations were when they came.
+
+    An observation is known by the reply's own ``dt``; replies where that is no
+    JSON integer are left out.  Replies are first counted per observation, so a
+    busy location shrinks before it is grouped.  Ages are summed as whole
+    microseconds and do not depend on the order of rows.
+    """
+    win = resolve_polls(responses, budget).where(F.col("win").isNotNull()).select("win.*")
+    observed = F.try_variant_get(F.try_parse_json("body"), "$.dt", "variant")
+    replies = win.select("location_id", "requested_at", observed.alias("observed")).where(F.schema_of_variant("observed") == "BIGINT")
+    dt = F.try_variant_get("observed", "$", "long")
+    age = F.unix_micros("requested_at").cast("decimal(38,0)") - dt.cast("decimal(25,0)") * 1_000_000
+    seen = replies.groupBy("location_id", dt.alias("dt")).agg(F.count(F.lit(1)).alias("n"), F.sum(age).alias("age"))
+    return seen.groupBy("location_id").agg(
+        F.sum("n").alias("n_replies"),
+        F.count(F.lit(1)).alias("n_observations"),
+        (1 - F.count(F.lit(1)) / F.sum("n")).alias("repeated_share"),
+        (F.sum("age").cast("double") / F.sum("n") / 1e6).alias("mean_age_seconds"),
+    )
+
+
+def repeated_observations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often polling each location brought nothing new."""
+    return repeated_observations(_responses(spark, tables_dir))
+
+
 def stamp_ingest_time(responses: DataFrame) -> DataFrame:
     """The request clock as dt text to the second, for every 200 reply."""
     return responses.where(F.col("http_status") == 200).select(

@@ -616,6 +616,30 @@ def condition_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return condition_changes(_readings(spark, tables_dir))
 
 
+def rain_spells(log: DataFrame, by: Sequence[str] = STATION, condition: str = "Rain") -> DataFrame:
+    """Per station, every unbroken run of readings with the given primary
+    condition: first and last time, readings, and length in seconds.
+
+    Within a run a reading's place among all readings of its station and its
+    place among the rainy ones rise together, so their difference names the
+    run.  Both places are found hour by hour, so no task holds a whole station.
+    """
+    rows = keyed_rows(log, cols=[*by, "dt", "seq", "pos", "weather_main"]).select(*by, "event_time", "weather_main")
+    hour, order = [F.date_trunc("hour", "event_time")], [F.col("event_time")]
+    rainy = bucketed_rank(rows, by, hour, order, "_place").where(F.col("weather_main") == condition)
+    rainy = bucketed_rank(rainy, by, hour, order, "_rainy_place").withColumn("_run", F.col("_place") - F.col("_rainy_place"))
+    spells = rainy.groupBy(*by, "_run").agg(
+        F.min("event_time").alias("start_time"), F.max("event_time").alias("end_time"), F.count(F.lit(1)).alias("n_readings")
+    )
+    length = F.unix_seconds("end_time") - F.unix_seconds("start_time")
+    return spells.select(*by, "start_time", "end_time", "n_readings", length.alias("length_seconds"))
+
+
+def rain_spells_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spells of consecutive rainy readings of every station."""
+    return rain_spells(_readings(spark, tables_dir))
+
+
 def dt_key_collisions(log: DataFrame) -> DataFrame:
     """dt texts held by two or more stations, which a store keyed by dt alone
     would collapse.  Pairs are deduplicated before grouping by dt."""

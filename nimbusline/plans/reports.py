@@ -368,6 +368,23 @@ def serve_station_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return serve_station_summary(_readings(spark, tables_dir))
 
 
+def station_dashboard(table: DataFrame, by: Sequence[str] = STATION) -> DataFrame:
+    """All that the page shows of each station, from a table that holds one row
+    per key: the summary, and the newest row's other values."""
+    shown = [c for c in LATEST_FIELDS if c != "temp_celsius"]
+    cents = hundredths("temp_celsius")
+    newest = F.max_by(F.struct(cents.alias("cents"), *shown), newest_first())
+    stations = table.where(F.col("event_time").isNotNull()).groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n_obs"),
+        mean_of_hundredths(cents).alias("avg_temp_celsius"),
+        newest.alias("_newest"),
+        F.min("event_time").alias("first_time"),
+        F.max("event_time").alias("last_time"),
+    )
+    latest = (F.col("_newest.cents") / F.lit(100.0)).alias("latest_temp_celsius")
+    return stations.select(*by, "n_obs", "avg_temp_celsius", latest, "first_time", "last_time", *[f"_newest.{c}" for c in shown])
+
+
 def single_series_summary(log: DataFrame) -> DataFrame:
     """One series across all stations, keyed by dt alone.
 

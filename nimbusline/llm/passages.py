@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from nimbusline.llm.common import prepare, stored
-from nimbusline.llm.decontamination import words
 from nimbusline.sources.tables import read_table
 
 #: Words in a seed.
@@ -46,6 +45,8 @@ MARGIN = 64
 #: Each differing word beyond a chain's end must be outweighed by equal ones.
 MISMATCH = 4
 
+PUNCTUATION = bytes(b for b in range(0x80) if not chr(b).isalnum())
+
 Span = tuple[int, int, int, int]
 
 READ = "codes binary, hashes array<long>, places array<int>"
@@ -54,9 +55,10 @@ ALIGNED = "before int, after int, same int, longest int"
 
 
 def word_codes(text: str | None) -> np.ndarray:
-    """A 64-bit number for each word."""
-    found = words(text)
-    known = {w: xxh64_intdigest(w) for w in set(found)}
+    """A 64-bit number for each word, the same whatever its case and the
+    punctuation at its letters."""
+    found = (text or "").encode("utf-8", "surrogatepass").lower().split()
+    known = {w: xxh64_intdigest(w.translate(None, PUNCTUATION) or w) for w in set(found)}
     return np.fromiter(map(known.__getitem__, found), dtype=np.uint64, count=len(found))
 
 
@@ -196,8 +198,8 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, likeness:
     neighbouring parts of a passage come from different documents, each part is
     a row, and their words count together towards ``least_words``.
 
-    Words are runs of letters and digits, and A-Z counts as a-z.  Rows without
-    a doc_id take no part; rows that share one count as one document.  Null,
+    Words are parted by white space.  A-Z counts as a-z, and punctuation counts
+    only where a word has nothing else.  Rows without a doc_id take no part; rows that share one count as one document.  Null,
     empty and short texts repeat nothing.
     """
     read, chained_by_document, align = F.pandas_udf(_read, READ), F.pandas_udf(_chained, CHAINED), F.pandas_udf(_aligned, ALIGNED)

@@ -98,6 +98,12 @@ def test_planted_passages_are_found_and_clean_texts_left_alone(documents, plante
     assert [(r.start, r.end, r.likeness) for r in found if (r.doc_id, r.first_id) == (72, 70)] == [(0, 2030, 2000 / 2030)]
 
 
+def test_cells_of_a_table_count_with_their_bars(documents):
+    cells = " | ".join(text(random.Random(6), 30))
+    found = repeated_passages(documents((1, cells), (2, f"(so) {cells.upper()}."), (3, "| " * 40))).collect()
+    assert [(r.doc_id, r.first_id, r.start, r.end) for r in found] == [(2, 1, 1, 60)]
+
+
 def test_odd_rows(documents):
     rng = random.Random(5)
     long = " ".join(text(rng, 60))

@@ -203,15 +203,29 @@ def rows_with(df: DataFrame, column: str) -> DataFrame:
     return kept.select(*df.columns)
 
 
+def with_data(messages: DataFrame) -> DataFrame:
+    """Topic records with the observation parsed from their payload, ``data``."""
+    text = F.col("value").cast("string")
+    return messages.withColumn("_p", _parsed(text)).withColumn("data", _keep_whole_objects(text, F.col("_p"))).drop("_p")
+
+
 def classify_messages(messages: DataFrame) -> DataFrame:
     """Every topic record with ``reason``, null for records that yield rows.
 
     The payload is parsed once into a column, then the reason is read from
     that column.
     """
-    text = F.col("value").cast("string")
-    staged = messages.withColumn("_p", _parsed(text)).withColumn("_data", _keep_whole_objects(text, F.col("_p")))
-    return staged.withColumn("reason", reject_reason(text, F.col("_data"))).drop("_p", "_data")
+    return with_data(messages).withColumn("reason", reject_reason(F.col("value"), F.col("data"))).drop("data")
+
+
+def split_records(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What ``celsius_rows`` and ``quarantine`` give, both from records that
+    ``with_data`` has parsed already."""
+    flat = flatten_conditions(explode_conditions(flatten_payload(parsed)))
+    rows = with_event_time(with_celsius(flat)).select(*FLAT_WITH_ORDER, "event_time", "obs_date")
+    reason = reject_reason(F.col("value"), F.col("data")).alias("reason")
+    rejected = parsed.select("seq", "msg_partition", "msg_offset", "value", reason).where(F.col("reason").isNotNull())
+    return rows, rejected
 
 
 def quarantine(messages: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from nimbusline.operators.keyed import last_write_wins
-from nimbusline.operators.messages import celsius_rows, quarantine
+from nimbusline.operators.messages import celsius_rows, quarantine, split_records, with_data
 from nimbusline.plans.ingest import read_keyed
 from nimbusline.schema import DEFAULT_KEYS
 from nimbusline.session import prepare_stream, run_dir
@@ -27,6 +27,13 @@ from nimbusline.sources.topic import read_file_stream
 # How often a live stream refreshes, as the dashboard did.
 REFRESH = "2 seconds"
 
+BATCH_COLUMN = "batch_id"
+
+
+def batch_path(path: str, batch_id: int) -> str:
+    """The folder that one trigger writes below ``path``."""
+    return os.path.join(path, f"{BATCH_COLUMN}={batch_id}")
+
 
 def with_trigger(writer, available_now: bool, interval: str | None):
     if available_now:
@@ -76,6 +83,27 @@ def start_quarantine(
     return with_trigger(writer, available_now, interval).start(path)
 
 
+def start_ingest_with_quarantine(
+    stream: DataFrame, log: str, rejects: str, checkpoint: str, available_now: bool = False, interval: str | None = None
+) -> StreamingQuery:
+    """Ingest the stream and set its rejects aside, parsing each record once.
+
+    Every trigger writes a folder of its own below both paths, which a replayed
+    trigger overwrites.
+    """
+
+    def write_both(batch: DataFrame, batch_id: int) -> None:
+        parsed = with_data(batch).persist()
+        try:
+            for part, path in zip(split_records(parsed), (log, rejects)):
+                part.write.mode("overwrite").parquet(batch_path(path, batch_id))
+        finally:
+            parsed.unpersist()
+
+    writer = stream.writeStream.foreachBatch(write_both).option("checkpointLocation", checkpoint)
+    return with_trigger(writer, available_now, interval).start()
+
+
 def start_passthrough(stream: DataFrame, path: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Topic records as read: arrival number, broker time and payload."""
     writer = (
@@ -119,9 +147,6 @@ def stream_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The streaming ingest with its reject output; returns the quarantine."""
     stream = _topic(spark, tables_dir)
     base = run_dir(spark, "stream_quarantine")
-    bad = os.path.join(base, "quarantine")
-    q1 = start_quarantine(stream, bad, os.path.join(base, "checkpoint-quarantine"), available_now=True)
-    q2 = start_ingest(stream, os.path.join(base, "log"), os.path.join(base, "checkpoint-log"), available_now=True)
-    q1.awaitTermination()
-    q2.awaitTermination()
-    return spark.read.parquet(bad).select("seq", "msg_partition", "msg_offset", "value", "reason")
+    log, rejects, checkpoint = (os.path.join(base, name) for name in ("log", "quarantine", "checkpoint"))
+    start_ingest_with_quarantine(stream, log, rejects, checkpoint, available_now=True).awaitTermination()
+    return spark.read.parquet(rejects).select("seq", "msg_partition", "msg_offset", "value", "reason")

@@ -19,8 +19,8 @@ from nimbusline.plans.acquire import RETRY_ATTEMPTS, producer_record, with_reply
 from nimbusline.session import prepare_stream, run_dir
 from nimbusline.sources.tables import API_RESPONSES, table_path
 from nimbusline.sources.topic import publish, read_file_stream
-from nimbusline.streaming.ingest import with_trigger
-from nimbusline.streaming.state import batch_path, new_arrivals
+from nimbusline.streaming.ingest import batch_path, with_trigger
+from nimbusline.streaming.state import new_arrivals
 
 
 def successful_polls(responses: DataFrame, budget: int = RETRY_ATTEMPTS) -> DataFrame:

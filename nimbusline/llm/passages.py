@@ -4,7 +4,8 @@ Runs of five words at winnowed places are a text's seeds.  Every seed points to
 the first document that holds it.  The seeds that a document shares with one
 such document are chained: a chain keeps their order in both texts, and gaps
 between seeds cost.  The words round each chain are then aligned, which finds
-the ends of the passage and how much of it is the same.
+the ends of the passage and how much of it is the same.  A chain with too many
+differing words is parted where its gap is widest.
 """
 
 from __future__ import annotations
@@ -51,7 +52,8 @@ Span = tuple[int, int, int, int]
 
 READ = "codes binary, hashes array<long>, places array<int>"
 CHAINED = "array<struct<first_id:long,start:int,end:int,first_start:int,first_end:int>>"
-ALIGNED = "before int, after int, same int, longest int"
+PARTS = ("from", "to", "first_from", "first_to", "likeness")
+ALIGNED = "array<struct<from:int,to:int,first_from:int,first_to:int,likeness:double>>"
 
 
 def word_codes(text: str | None) -> np.ndarray:
@@ -98,8 +100,8 @@ class PrefixMaxima:
         return found
 
 
-def chains(places: Sequence[int], others: Sequence[int]) -> list[Span]:
-    """Passages as (start, end, other start, other end) from matching seeds.
+def linked(places: Sequence[int], others: Sequence[int]) -> list[list[int]]:
+    """Chains of matching seeds, each as the seeds' indexes in order.
 
     ``places`` rise.  A seed is worth its words and follows the seed before it
     in both texts that leaves most after the cost of the gap.
@@ -114,19 +116,23 @@ def chains(places: Sequence[int], others: Sequence[int]) -> list[Span]:
         tree.put(rank[y], (worth[i] + GAP_COST * (x + y), i))
     out, used = [], [False] * len(worth)
     for last in sorted(range(len(worth)), key=lambda i: -worth[i]):
-        at = end = last
-        while not used[at]:
+        at, chain = last, []
+        while at >= 0 and not used[at]:
             used[at] = True
+            chain.append(at)
             up = before[at]
             if up < 0 or used[up] or max(places[at] - places[up], others[at] - others[up]) > MOST_GAP:
-                out.append((places[at], places[end] + SEED_WORDS, others[at], others[end] + SEED_WORDS))
-                end = up
-            if up < 0:
-                break
+                out.append(chain[::-1])
+                chain = []
             at = up
     return out
 
 
+def chains(places: Sequence[int], others: Sequence[int]) -> list[Span]:
+    """Passages as (start, end, other start, other end) from matching seeds."""
+    return [(places[c[0]], places[c[-1]] + SEED_WORDS, others[c[0]], others[c[-1]] + SEED_WORDS) for c in linked(places, others)]
+
+
 def same_words(a: np.ndarray, b: np.ndarray) -> int:
     """Length of the longest common subsequence.  Each bit of one long integer
     stands for a word of ``a``, so a word of ``b`` is one step."""
@@ -151,6 +157,51 @@ def grown(a: np.ndarray, b: np.ndarray) -> int:
     return int(gain.argmax()) + 1 if gain.max() > 0 else 0
 
 
+def judged(a: np.ndarray, b: np.ndarray, span: Span) -> tuple[Span, float]:
+    """A passage grown at both ends, and the share of its words that are the same."""
+    start, end, other_start, other_end = span
+    before = grown(a[:start][::-1], b[:other_start][::-1])
+    after = grown(a[end:], b[other_end:])
+    start, end, other_start, other_end = start - before, end + after, other_start - before, other_end + after
+    return (start, end, other_start, other_end), same_words(a[start:end], b[other_start:other_end]) / max(end - start, other_end - other_start)
+
+
+def shared_runs(a: np.ndarray, b: np.ndarray) -> tuple[list[int], list[int]]:
+    """Places in two texts of the runs of a seed's length that both hold; a run
+    that the second repeats counts where it stands first."""
+    if min(len(a), len(b)) < SEED_WORDS:
+        return [], []
+    where: dict[bytes, int] = {}
+    for place, run in enumerate(sliding_window_view(b, SEED_WORDS)):
+        where.setdefault(run.tobytes(), place)
+    found = [(place, where.get(run.tobytes(), -1)) for place, run in enumerate(sliding_window_view(a, SEED_WORDS))]
+    return [x for x, y in found if y >= 0], [y for _, y in found if y >= 0]
+
+
+def alike(a: np.ndarray, b: np.ndarray, span: Span, likeness: float) -> list[tuple[Span, float]]:
+    """The parts of a chain that are alike enough.
+
+    A chain that is not is parted at its widest gap, as two passages may lie
+    near each other, and each part is judged by itself.
+    """
+    whole = judged(a, b, span)
+    if whole[1] >= likeness:
+        return [whole]
+    start, end, other_start, other_end = span
+    places, others = shared_runs(a[start:end], b[other_start:other_end])
+    out, left = [], linked(places, others)
+    while left:
+        chain = left.pop()
+        x, y = [start + places[i] for i in chain], [other_start + others[i] for i in chain]
+        part = judged(a, b, (x[0], x[-1] + SEED_WORDS, y[0], y[-1] + SEED_WORDS))
+        if part[1] >= likeness:
+            out.append(part)
+        elif len(chain) > 1:
+            cut = int(np.maximum(np.diff(x), np.diff(y)).argmax()) + 1
+            left += [chain[:cut], chain[cut:]]
+    return out
+
+
 def _read(texts: pd.Series) -> pd.DataFrame:
     rows = []
     for text in texts:
@@ -175,15 +226,14 @@ def _chained(ids: pd.Series, places: pd.Series, others: pd.Series) -> pd.Series:
     return pd.Series([of(*row) for row in zip(ids, places, others)], dtype=object)
 
 
-def _aligned(own: pd.Series, first: pd.Series, lead: pd.Series, size: pd.Series, first_size: pd.Series) -> pd.DataFrame:
-    rows = []
-    for a, b, lead_words, n, m in zip(own, first, lead, size, first_size):
-        a, b = np.frombuffer(a, dtype="<u2"), np.frombuffer(b, dtype="<u2")
-        before = grown(a[:lead_words][::-1], b[:lead_words][::-1])
-        after = grown(a[lead_words + n :], b[lead_words + m :])
-        same = same_words(a[lead_words - before : lead_words + n + after], b[lead_words - before : lead_words + m + after])
-        rows.append((before, after, same, before + after + max(n, m)))
-    return pd.DataFrame(rows, columns=["before", "after", "same", "longest"])
+def _aligned(own: pd.Series, first: pd.Series, lead: pd.Series, size: pd.Series, first_size: pd.Series, likeness: pd.Series) -> pd.Series:
+    """Passages of each pair of texts, with places from the chain's start."""
+
+    def of(a: bytes, b: bytes, lead: int, n: int, m: int, likeness: float) -> list[dict]:
+        found = alike(np.frombuffer(a, dtype="<u2"), np.frombuffer(b, dtype="<u2"), (lead, lead + n, lead, lead + m), likeness)
+        return [dict(zip(PARTS, (*(int(place) - lead for place in span), share))) for span, share in found]
+
+    return pd.Series([of(*row) for row in zip(own, first, lead, size, first_size, likeness)], dtype=object)
 
 
 def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, likeness: float = LIKENESS) -> DataFrame:
@@ -219,17 +269,17 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, likeness:
     pairs = chained.withColumn("lead", F.least("start", "first_start", F.lit(MARGIN)))
     pairs = pairs.join(codes, "doc_id").withColumn("own", words_round("start", "end")).drop("codes")
     pairs = pairs.join(codes.withColumnRenamed("doc_id", "first_id"), "first_id").withColumn("first", words_round("first_start", "first_end")).drop("codes")
-    aligned = pairs.withColumn("a", align("own", "first", "lead", F.col("end") - F.col("start"), F.col("first_end") - F.col("first_start")))
-    passages = aligned.select(
+    aligned = align("own", "first", "lead", F.col("end") - F.col("start"), F.col("first_end") - F.col("first_start"), F.lit(float(likeness)))
+    passages = pairs.select("doc_id", "start", "first_id", "first_start", F.inline(aligned)).select(
         "doc_id",
-        (F.col("start") - F.col("a.before")).alias("start"),
-        (F.col("end") + F.col("a.after")).alias("end"),
+        (F.col("start") + F.col("from")).alias("start"),
+        (F.col("start") + F.col("to")).alias("end"),
         "first_id",
-        (F.col("first_start") - F.col("a.before")).alias("first_start"),
-        (F.col("first_end") + F.col("a.after")).alias("first_end"),
-        (F.col("a.same") / F.col("a.longest")).alias("likeness"),
+        (F.col("first_start") + F.col("first_from")).alias("first_start"),
+        (F.col("first_start") + F.col("first_to")).alias("first_end"),
+        "likeness",
     )
-    passages = passages.where(F.col("likeness") >= likeness).distinct()
+    passages = passages.distinct()
     in_order = Window.partitionBy("doc_id").orderBy("start", "end", "first_id", "first_start", "first_end")
     apart = F.coalesce(F.col("start") > F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True))
     stretch = Window.partitionBy("doc_id", "stretch")

@@ -98,6 +98,18 @@ def test_planted_passages_are_found_and_clean_texts_left_alone(documents, plante
     assert [(r.start, r.end, r.likeness) for r in found if (r.doc_id, r.first_id) == (72, 70)] == [(0, 2030, 2000 / 2030)]
 
 
+def test_two_passages_near_each_other_are_both_found(documents):
+    rng = random.Random(9)
+    rows = {}
+    for i, gap in enumerate([20, 30, 35, 40, 45, 50, 60] * 5):
+        one, two = text(rng, 55), text(rng, 55)
+        rows |= {2 * i + k: " ".join(text(rng, 80) + one + text(rng, gap) + two + text(rng, 80)) for k in range(2)}
+    found = repeated_passages(documents(*rows.items())).collect()
+    for i, gap in enumerate([20, 30, 35, 40, 45, 50, 60] * 5):
+        held = {w for r in found if r.doc_id == 2 * i + 1 for w in range(r.start, r.end)}
+        assert held >= {*range(80, 135), *range(135 + gap, 190 + gap)}
+
+
 def test_cells_of_a_table_count_with_their_bars(documents):
     cells = " | ".join(text(random.Random(6), 30))
     found = repeated_passages(documents((1, cells), (2, f"(so) {cells.upper()}."), (3, "| " * 40))).collect()

@@ -1,7 +1,6 @@
 """Find passages that documents repeat from one another, also with changes.
 
-Runs of five words at winnowed places are a text's seeds.  Every seed points to
-the first document that holds it.  The seeds that a document shares with one
+Runs of five words at winnowed places are a text's seeds.  Every seed points to the first document that holds it.  The seeds that a document shares with one
 such document are chained: a chain keeps their order in both texts, and gaps
 between seeds cost.  The words round each chain are then aligned, which finds
 the ends of the passage and how much of it is the same.  A chain with too many
@@ -26,7 +25,7 @@ from nimbusline.sources.tables import read_table
 SEED_WORDS = 5
 
 #: Of so many neighbouring seeds one is kept at least, the same in every text.
-WINDOW = 20
+WINDOW = 6
 
 #: Share of a passage's words that must be the same, in order.
 LIKENESS = 0.8
@@ -46,11 +45,15 @@ MARGIN = 64
 #: Each differing word beyond a chain's end must be outweighed by equal ones.
 MISMATCH = 4
 
+#: Most words that a text may have more than the other at one place there.
+SKIP = 3
+SKIPS = [(p, q) for p in range(SKIP + 1) for q in range(SKIP + 1) if p != q]
+
 PUNCTUATION = bytes(b for b in range(0x80) if not chr(b).isalnum())
 
 Span = tuple[int, int, int, int]
 
-READ = "codes binary, hashes array<long>, places array<int>"
+SEEDS = "hashes array<long>, places array<int>"
 CHAINED = "array<struct<first_id:long,start:int,end:int,first_start:int,first_end:int>>"
 PARTS = ("from", "to", "first_from", "first_to", "likeness")
 ALIGNED = "array<struct<from:int,to:int,first_from:int,first_to:int,likeness:double>>"
@@ -64,16 +67,16 @@ def word_codes(text: str | None) -> np.ndarray:
     return np.fromiter(map(known.__getitem__, found), dtype=np.uint64, count=len(found))
 
 
-def seeds(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def seeds(codes: np.ndarray, words: int = SEED_WORDS, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and places of the seeds that are smallest in some window."""
-    count = len(codes) - SEED_WORDS + 1
+    count = len(codes) - words + 1
     if count < 1:
         return np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.int64)
     hashes = np.zeros(count, dtype=np.uint64)
-    for k in range(SEED_WORDS):
+    for k in range(words):
         hashes = (hashes ^ codes[k : k + count]) * np.uint64(0x9E3779B97F4A7C15)
         hashes ^= hashes >> np.uint64(32)
-    window = min(WINDOW, count)
+    window = min(window, count)
     smallest = sliding_window_view(hashes, window).min(axis=1)
     highest = sliding_window_view(np.pad(smallest, window - 1), window).max(axis=1)
     places = np.flatnonzero(hashes == highest)
@@ -148,21 +151,42 @@ def same_words(a: np.ndarray, b: np.ndarray) -> int:
     return len(a) - open_words.bit_count()
 
 
-def grown(a: np.ndarray, b: np.ndarray) -> int:
-    """How many words two texts go on alike, read from here."""
+def best_end(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
+    """How many words two texts go on alike, read from here, and what they gain."""
     size = min(len(a), len(b))
     if not size:
-        return 0
+        return 0, 0
     gain = np.cumsum(np.where(a[:size] == b[:size], 1, -MISMATCH))
-    return int(gain.argmax()) + 1 if gain.max() > 0 else 0
+    best = int(gain.argmax())
+    return (best + 1, int(gain[best])) if gain[best] > 0 else (0, 0)
+
+
+def grown(a: np.ndarray, b: np.ndarray) -> int:
+    """How many words two texts go on alike, word by word."""
+    return best_end(a, b)[0]
+
+
+def onward(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
+    """How many words of each text go on alike, also past words that only one has."""
+    i = j = grown(a, b)
+    while True:
+        best = (0, i, j)
+        x, y = a[i : i + SKIP + 2].tolist(), b[j : j + SKIP + 2].tolist()
+        for p, q in SKIPS:
+            if x[p : p + 2] == y[q : q + 2] != []:
+                size, gain = best_end(a[i + p :], b[j + q :])
+                best = max(best, (gain - MISMATCH * max(p, q), i + p + size, j + q + size))
+        if not best[0]:
+            return i, j
+        _, i, j = best
 
 
 def judged(a: np.ndarray, b: np.ndarray, span: Span) -> tuple[Span, float]:
     """A passage grown at both ends, and the share of its words that are the same."""
     start, end, other_start, other_end = span
-    before = grown(a[:start][::-1], b[:other_start][::-1])
-    after = grown(a[end:], b[other_end:])
-    start, end, other_start, other_end = start - before, end + after, other_start - before, other_end + after
+    before, other_before = onward(a[:start][::-1], b[:other_start][::-1])
+    after, other_after = onward(a[end:], b[other_end:])
+    start, end, other_start, other_end = start - before, end + after, other_start - other_before, other_end + other_after
     return (start, end, other_start, other_end), same_words(a[start:end], b[other_start:other_end]) / max(end - start, other_end - other_start)
 
 
@@ -202,13 +226,14 @@ def alike(a: np.ndarray, b: np.ndarray, span: Span, likeness: float) -> list[tup
     return out
 
 
-def _read(texts: pd.Series) -> pd.DataFrame:
-    rows = []
-    for text in texts:
-        codes = word_codes(text)
-        hashes, places = seeds(codes)
-        rows.append((codes.astype("<u2").tobytes(), hashes.view(np.int64), places.astype(np.int32)))
-    return pd.DataFrame(rows, columns=["codes", "hashes", "places"])
+def _read(texts: pd.Series) -> pd.Series:
+    """Two bytes for each word; a seed's words together still tell it."""
+    return pd.Series([word_codes(text).astype("<u2").tobytes() for text in texts], dtype=object)
+
+
+def _seeds(codes: pd.Series) -> pd.DataFrame:
+    found = [seeds(np.frombuffer(c, dtype="<u2").astype(np.uint64)) for c in codes]
+    return pd.DataFrame([(hashes.view(np.int64), places.astype(np.int32)) for hashes, places in found], columns=["hashes", "places"])
 
 
 def _chained(ids: pd.Series, places: pd.Series, others: pd.Series) -> pd.Series:
@@ -252,12 +277,12 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, likeness:
     only where a word has nothing else.  Rows without a doc_id take no part; rows that share one count as one document.  Null,
     empty and short texts repeat nothing.
     """
-    read, chained_by_document, align = F.pandas_udf(_read, READ), F.pandas_udf(_chained, CHAINED), F.pandas_udf(_aligned, ALIGNED)
-    texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", read("text").alias("read"))
-    texts = stored(texts.select("doc_id", "read.*"), "seeds")
-    found = texts.select("doc_id", F.inline(F.arrays_zip("hashes", "places"))).toDF("doc_id", "hash", "place")
-    firsts = found.groupBy("hash").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last"))
-    firsts = firsts.where("first.doc_id < last").select("hash", F.col("first.doc_id").alias("first_id"), F.col("first.place").alias("first_place"))
+    read, seeds_of = F.pandas_udf(_read, "binary"), F.pandas_udf(_seeds, SEEDS)
+    chained_by_document, align = F.pandas_udf(_chained, CHAINED), F.pandas_udf(_aligned, ALIGNED)
+    texts = stored(docs.where(F.col("doc_id").isNotNull()).select("doc_id", read("text").alias("codes")), "words")
+    found = texts.select("doc_id", seeds_of("codes").alias("seeds")).select("doc_id", F.inline(F.arrays_zip("seeds.hashes", "seeds.places"))).toDF("doc_id", "hash", "place")
+    firsts = found.groupBy("hash").agg(F.min(F.struct("doc_id", "place")).alias("first"))
+    firsts = firsts.select("hash", F.col("first.doc_id").alias("first_id"), F.col("first.place").alias("first_place"))
     shared = found.join(firsts, "hash").where("doc_id != first_id").groupBy("doc_id")
     matches = shared.agg(F.sort_array(F.collect_set(F.struct("first_id", "place", "first_place"))).alias("m"))
     chained = stored(matches.select("doc_id", F.inline(chained_by_document("m.first_id", "m.place", "m.first_place"))), "chains")

@@ -110,6 +110,18 @@ def test_two_passages_near_each_other_are_both_found(documents):
         assert held >= {*range(80, 135), *range(135 + gap, 190 + gap)}
 
 
+def test_changed_passages_are_found(documents):
+    rng, rows, kinds = random.Random(10), {}, ["eighth", "put in"] * 15
+    for i, kind in enumerate(kinds):
+        one = text(rng, 50 if kind == "eighth" else 100)
+        other = [text(rng, 1)[0] if k % 8 == 7 else w for k, w in enumerate(one)]
+        if kind == "put in":
+            other = [v for k, w in enumerate(one) for v in ([w, *text(rng, 1)] if k % 12 == 11 else [w])]
+        rows |= {2 * i: " ".join(text(rng, 70) + one + text(rng, 70)), 2 * i + 1: " ".join(text(rng, 90) + other + text(rng, 70))}
+    found = {(r.doc_id, r.first_id) for r in repeated_passages(documents(*rows.items())).collect()}
+    assert found == {(2 * i + 1, 2 * i) for i in range(len(kinds))}
+
+
 def test_cells_of_a_table_count_with_their_bars(documents):
     cells = " | ".join(text(random.Random(6), 30))
     found = repeated_passages(documents((1, cells), (2, f"(so) {cells.upper()}."), (3, "| " * 40))).collect()

@@ -1,6 +1,7 @@
 """Find passages that documents repeat from one another, also with changes.
 
-Runs of five words at winnowed places are a text's seeds.  Every seed points to the first document that holds it.  The seeds that a document shares with one
+Runs of five words at winnowed places are a text's seeds, and so are fewer runs
+of sixteen.  Every seed points to the first document that holds it.  The seeds that a document shares with one
 such document are chained: a chain keeps their order in both texts, and gaps
 between seeds cost.  The words round each chain are then aligned, which finds
 the ends of the passage and how much of it is the same.  A chain with too many
@@ -27,6 +28,11 @@ SEED_WORDS = 5
 #: Of so many neighbouring seeds one is kept at least, the same in every text.
 WINDOW = 6
 
+#: Words in a long seed, and of how many neighbouring ones one is kept.  A phrase
+#: that many texts use seldom fills one, so it cannot hide who shares a passage.
+LONG_SEED_WORDS = 16
+LONG_WINDOW = 30
+
 #: Share of a passage's words that must be the same, in order.
 LIKENESS = 0.8
 
@@ -84,6 +90,12 @@ def seeds(codes: np.ndarray, words: int = SEED_WORDS, window: int = WINDOW) -> t
     return hashes[places], places
 
 
+def all_seeds(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and places of a text's short and long seeds."""
+    (short, places), (long, long_places) = seeds(codes), seeds(codes, LONG_SEED_WORDS, LONG_WINDOW)
+    return np.concatenate([short, long]), np.concatenate([places, long_places])
+
+
 class PrefixMaxima:
     """A Fenwick tree of the best (value, owner) up to each rank."""
 
@@ -232,7 +244,7 @@ def _read(texts: pd.Series) -> pd.Series:
 
 
 def _seeds(codes: pd.Series) -> pd.DataFrame:
-    found = [seeds(np.frombuffer(c, dtype="<u2").astype(np.uint64)) for c in codes]
+    found = [all_seeds(np.frombuffer(c, dtype="<u2").astype(np.uint64)) for c in codes]
     return pd.DataFrame([(hashes.view(np.int64), places.astype(np.int32)) for hashes, places in found], columns=["hashes", "places"])
 
 

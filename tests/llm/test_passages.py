@@ -122,6 +122,15 @@ def test_changed_passages_are_found(documents):
     assert found == {(2 * i + 1, 2 * i) for i in range(len(kinds))}
 
 
+def test_common_phrases_do_not_hide_a_shared_passage(documents):
+    rng = random.Random(11)
+    passage = text(rng, 52)
+    phrases = {i: " ".join(text(rng, 20) + passage[i : i + 9] + text(rng, 20)) for i in range(0, 44)}
+    place = lambda: " ".join(text(rng, 60) + passage + text(rng, 60))
+    found = repeated_passages(documents(*phrases.items(), (100, place()), (101, place()))).collect()
+    assert (101, 100, 60, 112) in {(r.doc_id, r.first_id, r.start, r.end) for r in found}
+
+
 def test_cells_of_a_table_count_with_their_bars(documents):
     cells = " | ".join(text(random.Random(6), 30))
     found = repeated_passages(documents((1, cells), (2, f"(so) {cells.upper()}."), (3, "| " * 40))).collect()

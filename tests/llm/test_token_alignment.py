@@ -31,12 +31,12 @@ def plain(tokenizers, docs):
     for doc_id, text in docs:
         a, b = tokenizers.a.encode(f" {text}", add_special_tokens=False).ids, tokenizers.b.encode(text or "")
         spans = []
-        for ids, entries in ((a, tokenizers.a_bytes), (b, tokenizers.b_bytes)):
+        for ids, entries in ((a, tokenizers.a_entries), (b, tokenizers.b_entries)):
             end, own = 0, []
             for i in ids:
                 own.append((i, end, end := end + len(entries[i])))
             spans.append(own)
-        whole = all(b"".join(map(e.get, ids)) == f" {text}".encode() for ids, e in ((a, tokenizers.a_bytes), (b, tokenizers.b_bytes)))
+        whole = all(b"".join(map(e.__getitem__, ids)) == f" {text}".encode() for ids, e in ((a, tokenizers.a_entries), (b, tokenizers.b_entries)))
         if not text or not whole:
             found[doc_id] = ([], [], "", 0, 0)
             continue

@@ -1,10 +1,9 @@
 """Fetching current weather for a table of locations.
 
 Each task takes a slice of the locations and calls a fetch function per
-city, retrying a failed call a few times with a pause in between.  A
-location that still fails gets an error text instead of a reply, so one bad
-location never fails the task.  The number of partitions caps how many
-requests run at once.
+city, many at once, retrying a failed call a few times with a pause in between.
+A location that still fails gets an error text instead of a reply, so one bad
+location never fails the task.
 
 Spark may run a task twice, and a fetch has side effects (it costs a
 request and its answer changes over time): write fetched rows out once
@@ -14,14 +13,14 @@ before reusing them.
 from __future__ import annotations
 
 import json
-import time
 import urllib.parse
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from nimbusline.operators.requests import request_all, share_rate
 from nimbusline.plans.acquire import RETRY_ATTEMPTS, SERVICE_URL
 from nimbusline.session import ship_package
 
@@ -57,59 +56,38 @@ def _as_text(reply: object) -> str:
     return json.dumps(reply, ensure_ascii=False)
 
 
-def fetch_with_retries(
-    fetcher: Fetcher, api_key: str, city: str, attempts: int = RETRY_ATTEMPTS, delay: float = RETRY_DELAY
-) -> tuple[str | None, int, str | None]:
-    """Call ``fetcher`` until it answers, at most ``attempts`` times in all.
-
-    Returns the reply text, the number of calls made, and the last error
-    (None on success).
-    """
-    error = None
-    for n in range(1, attempts + 1):
-        try:
-            return _as_text(fetcher(api_key, city)), n, None
-        except Exception as exc:
-            error = f"{type(exc).__name__}: {exc}"
-            if n < attempts and delay > 0:
-                time.sleep(delay)
-    return None, attempts, error
-
-
 def fetch_observations(
     locations: DataFrame,
     fetcher: Fetcher | None,
     api_key: str = "",
     attempts: int = RETRY_ATTEMPTS,
     delay: float = RETRY_DELAY,
-    concurrency: int | None = None,
+    max_per_second: int | None = None,
     city_column: str = "city",
 ) -> DataFrame:
     """Current weather for each location as JSON text, fetched on the executors.
 
     ``fetcher(api_key, city)`` returns the reply (text, bytes or a parsed
     dict) or raises.  It must be picklable; a caller may pass any such
-    function, for example a stub in tests.  ``concurrency`` repartitions the
-    locations first to cap the number of simultaneous requests.
+    function, for example a stub in tests.  ``max_per_second`` is the number of
+    requests that the whole job may begin within a second.  A location without a
+    city gets no request.
     """
     if fetcher is None:
         raise ValueError("a fetch function must be provided")
     ship_package(locations.sparkSession)
     rows = locations.select("location_id", locations[city_column].alias("city"))
-    if concurrency:
-        rows = rows.repartition(concurrency)
+    rows, per_second = share_rate(rows, max_per_second)
+
+    def fetch(row: Mapping[str, object], attempt: int) -> str:
+        return _as_text(fetcher(api_key, row["city"]))
 
     def fetch_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = []
-            for location_id, city in zip(pdf["location_id"], pdf["city"]):
-                if city is None or (isinstance(city, float) and pd.isna(city)):
-                    out.append((location_id, None, None, 0, "no city"))
-                    continue
-                value, n, error = fetch_with_retries(fetcher, api_key, city, attempts, delay)
-                out.append((location_id, city, value, n, error))
-            yield pd.DataFrame(out, columns=["location_id", "city", "value", "attempts", "error"]).astype(
-                {"attempts": "int32"}
-            )
+            named = pdf["city"].notna()
+            ended = (o for o in request_all(iter(pdf[named].to_dict("records")), fetch, lambda _: True, attempts, delay, per_second) if o.last)
+            out = [(o.row["location_id"], o.row["city"], o.reply, o.attempt, o.error) for o in ended]
+            out += [(location_id, None, None, 0, "no city") for location_id in pdf["location_id"][~named]]
+            yield pd.DataFrame(out, columns=["location_id", "city", "value", "attempts", "error"]).astype({"attempts": "int32"})
 
     return rows.mapInPandas(fetch_partition, FETCHED_SCHEMA)

@@ -2,15 +2,15 @@
 
 Each location gets a few tries.  A reply that lacks a field that is published
 counts as a failed try, like no reply at all; a location that fails them all is
-skipped and never fails the job.
+skipped and never fails the job.  Every request is logged with its outcome.
 """
 
 from __future__ import annotations
 
 import json
-import time
 from collections.abc import Callable, Iterator, Mapping
 from datetime import datetime, timezone
+from itertools import islice
 from typing import NamedTuple
 
 import pandas as pd
@@ -19,12 +19,23 @@ from pyspark.sql import functions as F
 
 from nimbusline.functions.convert import clock_text
 from nimbusline.operators.fetch import RETRY_DELAY, http_fetcher
-from nimbusline.plans.acquire import RETRY_ATTEMPTS, producer_record
+from nimbusline.operators.requests import Outcome, share_rate, request_all
+from nimbusline.plans.acquire import RETRY_ATTEMPTS, producer_record, with_reply_check
 from nimbusline.schema import REQUIRED_PATHS
 from nimbusline.session import run_dir, ship_package
 from nimbusline.sources.topic import publish
 
-POLLED = "location_id long, attempts int, response_id long, requested_at timestamp, body string"
+#: One row for each request.  ``last`` marks the one that settled its location, and
+#: ``failure`` is the error that a request ended with instead of a reply.
+REQUESTS = (
+    "location_id long, attempt int, response_id long, requested_at timestamp, body string, "
+    "complete boolean, last boolean, failure string, started_at timestamp"
+)
+
+#: Rows that a task hands on at once.
+ROWS_AT_ONCE = 1000
+
+NO_REPLY = "no_reply"
 
 
 class Reply(NamedTuple):
@@ -69,38 +80,54 @@ def is_complete(body: str | None) -> bool:
     return isinstance(reply, dict)
 
 
-def poll_locations(locations: DataFrame, poller: Poller | None, attempts: int = RETRY_ATTEMPTS, delay: float = RETRY_DELAY) -> DataFrame:
-    """One row for each location: the tries made, and the first complete reply
-    with its number and time, null where there was none.
+def send_requests(
+    locations: DataFrame, poller: Poller | None, attempts: int = RETRY_ATTEMPTS, delay: float = RETRY_DELAY, max_per_second: int | None = None
+) -> DataFrame:
+    """Poll all locations and return every request made (see ``REQUESTS``).
 
-    ``poller`` must be picklable.  Each location is polled once: what comes back
-    is written to the shared folder, and the result reads it from there.
+    ``poller`` must be picklable.  The whole job begins at most ``max_per_second``
+    requests within a second.  Each location is polled once: what comes back
+    is written to the shared folder, and the result reads it from there.  Only the
+    locations of a lost executor's unfinished tasks are asked for again.
     """
     if poller is None:
         raise ValueError("a function to poll with must be provided")
     spark = locations.sparkSession
     ship_package(spark)
+    dealt, per_second = share_rate(locations, max_per_second)
 
-    def poll(location: dict) -> tuple:
-        for attempt in range(1, attempts + 1):
-            try:
-                reply = poller(location, attempt)
-                if is_complete(reply.body):
-                    return location["location_id"], attempt, reply.response_id, reply.requested_at, reply.body
-            except Exception:  # whatever a poller raises is a failed try
-                pass
-            if attempt < attempts:
-                time.sleep(delay)
-        return location["location_id"], attempts, None, None, None
+    def as_row(o: Outcome) -> tuple:
+        reply = o.reply or Reply(None, None)
+        return o.row["location_id"], o.attempt, reply.response_id, reply.requested_at, reply.body, o.accepted, o.last, o.error, o.started_at
 
     def poll_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = pd.DataFrame([poll(row) for row in batch.to_dict("records")], columns=["location_id", "attempts", "response_id", "requested_at", "body"])
-            yield out.astype({"response_id": "Int64", "requested_at": "datetime64[us]"})
+        rows = (row for batch in batches for row in batch.to_dict("records"))
+        outcomes = request_all(rows, poller, lambda reply: is_complete(reply.body), attempts, delay, per_second)
+        while some := list(islice(outcomes, ROWS_AT_ONCE)):
+            out = pd.DataFrame(map(as_row, some), columns=[c.split()[0] for c in REQUESTS.split(", ")])
+            yield out.astype({"response_id": "Int64", "requested_at": "datetime64[us]", "started_at": "datetime64[us]"})
+
+    folder = run_dir(spark, "requests")
+    dealt.mapInPandas(poll_all, REQUESTS).write.parquet(folder)
+    return spark.read.schema(REQUESTS).parquet(folder)
 
-    folder = run_dir(spark, "polled")
-    locations.mapInPandas(poll_all, POLLED).write.parquet(folder)
-    return spark.read.schema(POLLED).parquet(folder)
+
+def request_log(requests: DataFrame) -> DataFrame:
+    """Each request with its outcome: null for a complete reply, ``no_reply``, or
+    what the reply lacks."""
+    checked = with_reply_check(requests)
+    error = F.when(F.col("failure").isNotNull(), F.lit(NO_REPLY)).otherwise(F.col("reason"))
+    return checked.select("location_id", "attempt", "response_id", error.alias("error"), "started_at")
+
+
+def poll_locations(
+    locations: DataFrame, poller: Poller | None, attempts: int = RETRY_ATTEMPTS, delay: float = RETRY_DELAY, max_per_second: int | None = None
+) -> DataFrame:
+    """One row for each location: the tries made, and the first complete reply
+    with its number and time, null where there was none (see ``send_requests``)."""
+    settled = send_requests(locations, poller, attempts, delay, max_per_second).where("last")
+    reply = [F.when(F.col("complete"), F.col(c)).alias(c) for c in ("response_id", "requested_at", "body")]
+    return settled.select("location_id", F.col("attempt").alias("attempts"), *reply)
 
 
 def publish_polls(polled: DataFrame, folder: str | None = None, bootstrap_servers: str | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ the split.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from math import pi
 
 from pyspark.ml.feature import VectorAssembler
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from nimbusline.functions.convert import round2
 from nimbusline.operators.ordering import join_on_keys
 from nimbusline.plans.reports import keyed_rows
+from nimbusline.schema import STATION
 from nimbusline.session import prepare
 from nimbusline.sources.tables import READINGS, read_table
 
@@ -29,9 +31,9 @@ YEAR_SECONDS = 365.25 * DAY_SECONDS
 
 def sun_features() -> dict[str, Column]:
     """Where the sun stands for a row's time and coordinates; a missing
-    coordinate counts as 0."""
+    or impossible coordinate counts as 0."""
     seconds = F.unix_seconds("event_time")
-    lat, lon = (F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(None)), F.lit(0.0)) for c in ("coord_lat", "coord_lon"))
+    lat, lon = (F.when(F.abs(F.col(c)) <= 360, F.col(c).cast("double")).otherwise(0.0) for c in ("coord_lat", "coord_lon"))
     day = 2 * pi * (seconds / DAY_SECONDS + lon / 360)
     year = 2 * pi * seconds / YEAR_SECONDS
     return {
@@ -44,6 +46,22 @@ def sun_features() -> dict[str, Column]:
     }
 
 
+def learn_moves(points: DataFrame, features: Sequence[str], by: Sequence[str] = STATION) -> dict[str, float]:
+    """How much the temperature moves with each feature.
+
+    Learned from the differences to each station's own means, so that the levels
+    of the stations do not blur the rest.  Without points nothing moves.
+    """
+    columns = ["temp_celsius", *features]
+    stations = points.groupBy(*by).agg(*[F.avg(c).alias(f"mean_{c}") for c in columns])
+    moves = join_on_keys(points, stations, by).select(*[(F.col(c) - F.col(f"mean_{c}")).alias(c) for c in columns])
+    if moves.isEmpty():
+        return dict.fromkeys(features, 0.0)
+    moves = VectorAssembler(inputCols=list(features), outputCol="features").transform(moves)
+    learner = LinearRegression(labelCol="temp_celsius", fitIntercept=False, regParam=1e-3, solver="normal")
+    return dict(zip(features, learner.fit(moves).coefficients.tolist()))
+
+
 def temperature_forecast(log: DataFrame, split: str = DEFAULT_SPLIT) -> DataFrame:
     """Predictions for the points at or after ``split``, a UTC time, next to
     what was measured: id, event_time, temp_celsius, predicted_celsius.
@@ -64,11 +82,7 @@ def temperature_forecast(log: DataFrame, split: str = DEFAULT_SPLIT) -> DataFram
     if overall["mean_temp_celsius"] is None:
         return later.select("id", "event_time", "temp_celsius", F.lit(0.0).alias("predicted_celsius")).limit(0)
     stations = past.groupBy("id").agg(*means)
-    # within a station, so that the levels of the stations do not blur the rest
-    moves = join_on_keys(past, stations, ["id"]).select(*[(F.col(c) - F.col(f"mean_{c}")).alias(c) for c in ("temp_celsius", *features)])
-    moves = VectorAssembler(inputCols=list(features), outputCol="features").transform(moves)
-    learner = LinearRegression(labelCol="temp_celsius", fitIntercept=False, regParam=1e-3, solver="normal")
-    weights = dict(zip(features, learner.fit(moves).coefficients.tolist()))
+    weights = learn_moves(past, list(features))
 
     def explained(prefix: str = "") -> Column:
         return sum((F.col(prefix + c) * w for c, w in weights.items()), F.lit(0.0))

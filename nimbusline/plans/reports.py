@@ -45,6 +45,9 @@ DEFAULT_STATION_ID = 3000000
 DEFAULT_RANGE_START = "2026-04-01"
 DEFAULT_RANGE_END = "2026-05-01"
 
+# Spans into which a chart's time is cut; a chart is not much wider in pixels.
+CHART_SLOTS = 200
+
 LATEST_FIELDS = [
     "weather_icon",
     "temp_celsius",
@@ -260,6 +263,30 @@ def temperature_series_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return temperature_series(_readings(spark, tables_dir))
 
 
+def chart_points(log: DataFrame, slots: int = CHART_SLOTS) -> DataFrame:
+    """A few points of each station's series that draw the same chart: of each of
+    ``slots`` equal spans of its time the first, the last, the lowest and the
+    highest point, of equal ones the earliest.
+
+    A point between two spans belongs to the later one.  A station has four times
+    ``slots`` points at most, however many readings it has.
+    """
+    points = temperature_series(log).where(F.col("temp_celsius").isNotNull())
+    ends = points.groupBy("id").agg(F.min("event_time").alias("_from"), F.max("event_time").alias("_to"))
+    since, whole = F.unix_seconds("event_time") - F.unix_seconds("_from"), F.unix_seconds("_to") - F.unix_seconds("_from")
+    slot = F.least(F.floor(since * slots / F.greatest(whole, F.lit(1))), F.lit(slots - 1)).cast("int")
+    t, c = F.col("event_time"), F.col("temp_celsius")
+    point = F.struct(t, c)
+    kept = F.array(F.min(point), F.max(point), F.min_by(point, F.struct(c, t)), F.min_by(point, F.struct(-c, t)))
+    by_slot = join_on_keys(points, ends, ["id"]).groupBy("id", slot.alias("slot")).agg(F.array_distinct(kept).alias("kept"))
+    return by_slot.select("id", F.inline("kept"), "slot").select("id", "event_time", "temp_celsius", "slot")
+
+
+def chart_points_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The points that draw every station's temperature chart."""
+    return chart_points(_readings(spark, tables_dir))
+
+
 def temperature_trend(log: DataFrame, by: Sequence[str] = STATION) -> DataFrame:
     """Every point of the series with its group's mean and time range.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,21 +48,29 @@ def copy_to_table(
 
     Namespace and table are created where absent, the namespace at ``location``
     if given.  Files keep no keys, so the rows are merged here: a copied row
-    takes the place of the one with its key, and others stay.  The merged rows
-    are written aside first, as the table is read while they are made.
+    takes the place of the one with its key, and others stay.
+
+    The merged rows are written to a new folder, and only then the table is
+    pointed to it.  If the copy breaks off before, the table is as it was; who
+    reads it meanwhile goes on in the old folder, which stays.
     """
     spark, name = log.sparkSession, f"{namespace}.{table}"
     at = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}{at}")
     rows = last_write_wins(log).select(*COLUMNS)
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
-    extra = ", ".join(f"'{k}' '{v}'" for k, v in (options or {}).items())
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING {source}" + (f" OPTIONS ({extra})" if extra else ""))
-    keys = [rows[c].eqNullSafe(spark.table(name)[c]) for c in DEFAULT_KEYS]
-    others = spark.table(name).join(rows, keys, "left_anti").select(*COLUMNS)
-    merged = run_dir(spark, "merged")
-    rows.union(others).write.parquet(merged)
-    spark.read.schema(rows.schema).parquet(merged).write.insertInto(name, overwrite=True)
+    exists = spark.catalog.tableExists(name)
+    if exists:
+        keys = [rows[c].eqNullSafe(spark.table(name)[c]) for c in DEFAULT_KEYS]
+        rows = rows.union(spark.table(name).join(rows, keys, "left_anti").select(*COLUMNS))
+    folder = f"{spark.catalog.getDatabase(namespace).locationUri}/{table}-{uuid.uuid4().hex[:12]}"
+    rows.write.format(source).options(**(options or {})).save(folder)
+    if exists:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+        spark.catalog.refreshTable(name)
+    else:
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
+        extra = ", ".join(f"'{k}' '{v}'" for k, v in (options or {}).items())
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING {source}" + (f" OPTIONS ({extra})" if extra else "") + f" LOCATION '{folder}'")
     return spark.table(name)
 
 

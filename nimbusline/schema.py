@@ -181,6 +181,12 @@ KEYED_SCHEMA = T.StructType(
     ]
 )
 
+
+def keyed_schema(seq: T.DataType) -> T.StructType:
+    """The keyed rows' schema where the order of arrival is of another type."""
+    return T.StructType([T.StructField("seq", seq) if f.name == "seq" else f for f in KEYED_SCHEMA])
+
+
 # Default row identity and grouping.  ``("dt",)`` keys on the second alone,
 # as a store with dt as its whole key does.
 DEFAULT_KEYS: tuple[str, ...] = ("id", "dt")

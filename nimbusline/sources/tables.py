@@ -18,6 +18,7 @@ LOCATIONS = "locations"
 API_RESPONSES = "api_responses"
 MESSAGES = "weather_messages"
 READINGS = "weather_readings"
+SENSORS = "sensor_readings"
 
 
 def table_path(tables_dir: str, name: str) -> str:

@@ -14,7 +14,7 @@ from nimbusline.operators.keyed import last_write_wins
 from nimbusline.plans.acquire import producer_record, resolve_polls
 from nimbusline.plans.ingest import read_keyed, write_days
 from nimbusline.plans.reports import station_dashboard
-from nimbusline.schema import KEYED_SCHEMA
+from nimbusline.schema import keyed_schema
 from nimbusline.session import prepare_stream, run_dir
 from nimbusline.sources.tables import API_RESPONSES, read_table
 from nimbusline.sources.topic import publish, read_file_stream
@@ -49,7 +49,7 @@ def replies_to_dashboard(responses: DataFrame, base: str) -> DataFrame:
     records = topic_records(responses)
     publish(records, topic)
     start_ingest(read_file_stream(spark, topic, records.schema), log, os.path.join(base, "checkpoint"), available_now=True).awaitTermination()
-    schema = T.StructType([T.StructField("seq", ARRIVAL) if f.name == "seq" else f for f in KEYED_SCHEMA])
+    schema = keyed_schema(ARRIVAL)
     write_days(last_write_wins(read_keyed(spark, log, schema)), table, "overwrite")
     return station_dashboard(read_keyed(spark, table, schema))
 

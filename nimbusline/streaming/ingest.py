@@ -14,26 +14,22 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from nimbusline.operators.keyed import last_write_wins
 from nimbusline.operators.messages import celsius_rows, quarantine, split_records, with_data
 from nimbusline.plans.ingest import read_keyed
-from nimbusline.schema import DEFAULT_KEYS
+from nimbusline.schema import DEFAULT_KEYS, FLAT_COLUMNS, keyed_schema
 from nimbusline.session import prepare_stream, run_dir
 from nimbusline.sources.tables import MESSAGES, table_path
-from nimbusline.sources.topic import read_file_stream
+from nimbusline.sources.topic import ARRIVAL, from_kafka, read_file_stream
+from nimbusline.streaming.log import TriggerLog, batch_path
 
 # How often a live stream refreshes, as the dashboard did.
 REFRESH = "2 seconds"
 
-BATCH_COLUMN = "batch_id"
-
-
-def batch_path(path: str, batch_id: int) -> str:
-    """The folder that one trigger writes below ``path``."""
-    return os.path.join(path, f"{BATCH_COLUMN}={batch_id}")
-
 
 def with_trigger(writer, available_now: bool, interval: str | None):
     if available_now:
@@ -69,9 +65,20 @@ def start_ingest(
     return with_trigger(writer, available_now, interval).start(log_path)
 
 
-def read_ingested(spark: SparkSession, log_path: str, keys=DEFAULT_KEYS) -> DataFrame:
-    """The keyed observation table: the streamed log resolved by key."""
-    return last_write_wins(read_keyed(spark, log_path), keys=keys)
+def read_ingested(spark: SparkSession, log_path: str, keys=DEFAULT_KEYS, seq: T.DataType = T.LongType()) -> DataFrame:
+    """The keyed observation table: the streamed log resolved by key.
+
+    ``seq`` is the type of the stream's arrival numbers; a Kafka topic has
+    ``sources.topic.ARRIVAL``.
+    """
+    return last_write_wins(read_keyed(spark, log_path, keyed_schema(seq)), keys=keys)
+
+
+def start_log(stream: DataFrame, log: TriggerLog, checkpoint: str, available_now: bool = False, interval: str | None = None) -> StreamingQuery:
+    """Append every flat Celsius row of the stream to a log that can be
+    compacted while the stream runs."""
+    writer = celsius_rows(stream).writeStream.foreachBatch(log.write).option("checkpointLocation", checkpoint)
+    return with_trigger(writer, available_now, interval).start()
 
 
 def start_quarantine(
@@ -150,3 +157,14 @@ def stream_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     log, rejects, checkpoint = (os.path.join(base, name) for name in ("log", "quarantine", "checkpoint"))
     start_ingest_with_quarantine(stream, log, rejects, checkpoint, available_now=True).awaitTermination()
     return spark.read.parquet(rejects).select("seq", "msg_partition", "msg_offset", "value", "reason")
+
+
+def ingest_broker_topic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The streaming ingest of records as a broker delivers them, which have a
+    time, a partition and an offset but no arrival number; returns the keyed table."""
+    stored = {"timestamp": "msg_time", "partition": "msg_partition", "offset": "msg_offset", "key": "msg_key", "value": "value"}
+    records = _topic(spark, tables_dir).select(*[F.col(column).alias(name) for name, column in stored.items()])
+    base = run_dir(spark, "broker_ingest")
+    log = os.path.join(base, "log")
+    start_ingest(from_kafka(records), log, os.path.join(base, "checkpoint"), available_now=True).awaitTermination()
+    return read_ingested(spark, log, seq=ARRIVAL).select(*FLAT_COLUMNS, "event_time", "obs_date")

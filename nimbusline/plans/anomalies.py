@@ -1,9 +1,9 @@
 """Find sensor readings that lie far from what a station's history expects.
 
 What is expected follows the sun, as in the forecast: one model for all stations,
-and a level for each.  Broken sensors are among the readings that it is learned
-from, so all that belongs to a station alone are medians, and readings far from the station's median
-don't count for the common model.
+which each follows more or less strongly and at a level of its own.  Broken
+sensors are among the readings that it is learned from, so levels are medians, and
+readings far from their station's median count for nothing else.
 """
 
 from __future__ import annotations
@@ -30,6 +30,9 @@ LEAST_TIMES = 5.0
 #: from it, are always listed; the expectation keeps near enough to the median for that.
 FAR_DEGREES, FAR_TIMES = 20.0, 6.0
 
+#: A station's temperature follows the common model this many times at most.
+MOST_STRENGTH = 5.0
+
 
 def _with_medians(points: DataFrame, by: Sequence[str], **values: Column) -> DataFrame:
     """Add the median of each value within the point's station.
@@ -60,7 +63,11 @@ def station_anomalies(log: DataFrame, by: Sequence[str] = STATION) -> DataFrame:
 
     usual = points.where(F.abs(t - F.col("middle")) <= LEAST_DEGREES / 2 + LEAST_TIMES * F.col("spread"))
     weights = learn_moves(usual, list(features), by)
-    explained = sum((F.col(c) * w for c, w in weights.items()), F.lit(0.0))
+    curve = sum((F.col(c) * w for c, w in weights.items()), F.lit(0.0))
+    strengths = usual.groupBy(*by).agg(F.regr_slope(t, curve).alias("slope"))
+    strength = F.when(F.isnan("slope"), 0.0).otherwise(F.least(F.greatest(F.col("slope"), F.lit(0.0)), F.lit(MOST_STRENGTH)))
+    points = join_on_keys(points, strengths, by, "left")
+    explained = F.coalesce(strength, F.lit(0.0)) * curve
     points = _with_medians(points, by, level=F.round(t - explained, 2))
     room = F.least(FAR_DEGREES - LEAST_DEGREES + FAR_TIMES * F.col("spread"), FAR_DEGREES + (FAR_TIMES - LEAST_TIMES) * F.col("spread"))
     ends = points.groupBy(*by).agg(F.min(t).alias("lowest"), F.max(t).alias("highest"))

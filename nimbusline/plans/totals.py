@@ -70,7 +70,8 @@ def refresh_dashboard(new_rows: DataFrame, base: str) -> DataFrame:
     schema = day_totals(new_rows.select(*FLAT_WITH_ORDER)).schema
     stations = summary_view(summary_merge(read_keyed(new_rows.sparkSession, os.path.join(base, "totals"), schema)))
     renewed = touched.groupBy("id").agg(F.count("*").alias("n_renewed_days"))
-    return join_on_keys(stations, renewed, ["id"], "left").withColumn("n_renewed_days", F.coalesce("n_renewed_days", F.lit(0)))
+    shown = join_on_keys(stations, renewed, ["id"], "left").withColumn("n_renewed_days", F.coalesce("n_renewed_days", F.lit(0)))
+    return write_once(shown, "dashboard")  # later refreshes replace the files it is made from
 
 
 def refresh_dashboard_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from nimbusline.llm.common import prepare, word_count
 from nimbusline.sources.tables import read_table
 
 #: Longest n-gram.
-ORDER = 2
+ORDER = 3
 
 #: Factor for each step to a shorter n-gram.
 BACKOFF = 0.4

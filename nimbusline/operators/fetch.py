@@ -20,7 +20,7 @@ from collections.abc import Callable, Iterator, Mapping
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from nimbusline.operators.requests import request_all, share_rate
+from nimbusline.operators.requests import request_all, share_limits
 from nimbusline.plans.acquire import RETRY_ATTEMPTS, SERVICE_URL
 from nimbusline.session import ship_package
 
@@ -62,22 +62,23 @@ def fetch_observations(
     api_key: str = "",
     attempts: int = RETRY_ATTEMPTS,
     delay: float = RETRY_DELAY,
-    max_per_second: int | None = None,
+    concurrency: int | None = None,
     city_column: str = "city",
+    max_per_second: int | None = None,
 ) -> DataFrame:
     """Current weather for each location as JSON text, fetched on the executors.
 
     ``fetcher(api_key, city)`` returns the reply (text, bytes or a parsed
     dict) or raises.  It must be picklable; a caller may pass any such
-    function, for example a stub in tests.  ``max_per_second`` is the number of
-    requests that the whole job may begin within a second.  A location without a
-    city gets no request.
+    function, for example a stub in tests.  The whole job has at most
+    ``concurrency`` requests under way at once, and begins at most ``max_per_second``
+    within a second.  A location without a city gets no request.
     """
     if fetcher is None:
         raise ValueError("a fetch function must be provided")
     ship_package(locations.sparkSession)
     rows = locations.select("location_id", locations[city_column].alias("city"))
-    rows, per_second = share_rate(rows, max_per_second)
+    rows, per_second, at_once = share_limits(rows, max_per_second, concurrency)
 
     def fetch(row: Mapping[str, object], attempt: int) -> str:
         return _as_text(fetcher(api_key, row["city"]))
@@ -85,7 +86,7 @@ def fetch_observations(
     def fetch_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             named = pdf["city"].notna()
-            ended = (o for o in request_all(iter(pdf[named].to_dict("records")), fetch, lambda _: True, attempts, delay, per_second) if o.last)
+            ended = (o for o in request_all(iter(pdf[named].to_dict("records")), fetch, lambda _: True, attempts, delay, per_second, at_once) if o.last)
             out = [(o.row["location_id"], o.row["city"], o.reply, o.attempt, o.error) for o in ended]
             out += [(location_id, None, None, 0, "no city") for location_id in pdf["location_id"][~named]]
             yield pd.DataFrame(out, columns=["location_id", "city", "value", "attempts", "error"]).astype({"attempts": "int32"})

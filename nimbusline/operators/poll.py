@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from nimbusline.functions.convert import clock_text
 from nimbusline.operators.fetch import RETRY_DELAY, http_fetcher
-from nimbusline.operators.requests import Outcome, share_rate, request_all
+from nimbusline.operators.requests import Outcome, request_all, share_limits
 from nimbusline.plans.acquire import RETRY_ATTEMPTS, producer_record, with_reply_check
 from nimbusline.schema import REQUIRED_PATHS
 from nimbusline.session import run_dir, ship_package
@@ -94,7 +94,7 @@ def send_requests(
         raise ValueError("a function to poll with must be provided")
     spark = locations.sparkSession
     ship_package(spark)
-    dealt, per_second = share_rate(locations, max_per_second)
+    dealt, per_second, _ = share_limits(locations, max_per_second)
 
     def as_row(o: Outcome) -> tuple:
         reply = o.reply or Reply(None, None)

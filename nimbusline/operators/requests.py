@@ -104,10 +104,10 @@ def request_all(
                 yield outcome
 
 
-def share_rate(rows: DataFrame, per_second: int | None) -> tuple[DataFrame, int | None]:
-    """Deal rows evenly to tasks, as many as can run at once, and give the rate
-    that each may use."""
-    if not per_second:
-        return rows, None
-    tasks = max(1, min(rows.sparkSession.sparkContext.defaultParallelism, per_second))
-    return rows.repartition(tasks), per_second // tasks
+def share_limits(rows: DataFrame, per_second: int | None, at_once: int | None = None) -> tuple[DataFrame, int | None, int]:
+    """Deal rows evenly to tasks, as many as can run at once, and give what each
+    may use of the rate and of the requests under way."""
+    if not per_second and not at_once:
+        return rows, None, AT_ONCE
+    tasks = max(1, min(n for n in (rows.sparkSession.sparkContext.defaultParallelism, per_second, at_once) if n))
+    return rows.repartition(tasks), per_second and per_second // tasks, at_once // tasks if at_once else AT_ONCE

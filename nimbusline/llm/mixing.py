@@ -4,15 +4,17 @@ The words of each source are summed, a share of the whole is set for each
 source as its target, and the ratio of the two is the source's repetition
 rate.  A document then goes into the mix floor(rate) times, plus once more
 with a probability equal to the rate's fraction, drawn from a seeded hash of
-the document, so that a rerun makes the same mix.
+the document, so that a rerun makes the same mix.  A few long documents can take
+a small source far from its target; so several seeds are tried, and each source uses
+the one that comes nearest.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nimbusline.llm.common import prepare, unit_hash, word_count
+from nimbusline.llm.common import prepare, stored, unit_hash, word_count
 from nimbusline.sources.tables import read_table
 
 #: Weights dealt to the sources in code point order, over and over.
@@ -23,6 +25,9 @@ MOST_REPEATS = 3
 
 SEED = 20260301
 
+#: Seeds tried for each source.
+TRIALS = 32
+
 #: Sources whose rates are sent to every executor; with more of them the
 #: rates are joined by a shuffle.
 BROADCAST_SOURCES = 100_000
@@ -76,19 +81,27 @@ def repetitions(docs: DataFrame, cycle: tuple[int, ...] = WEIGHT_CYCLE, most_rep
     size 0; rows that are equal in doc_id and text get the same number of
     copies; null is a source of its own.  An empty table gives no rows.
     """
-    sized = docs.select(F.struct("*").alias("row"), F.col("source"), word_count(F.col("text")).alias("size"))
-    per_source = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = source_targets(cyclic_weights(per_source, cycle), most_repeats).withColumnRenamed("source", "of_source")
-    if docs.select("source").distinct().limit(BROADCAST_SOURCES + 1).count() <= BROADCAST_SOURCES:
-        targets = F.broadcast(targets)
+    draw = F.xxhash64("doc_id", "text")
+    sizes = stored(docs.select("source", word_count(F.col("text")).alias("size"), draw.alias("draw")), "sizes")
+    per_source = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    targets = source_targets(cyclic_weights(per_source, cycle), most_repeats)
     rate = F.when(F.col("source_size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(float(most_repeats)))).otherwise(F.lit(1.0))
-    whole = F.floor("rate")
-    more = unit_hash("row.doc_id", "row.text", seed=seed) < F.col("rate") - whole
-    return (
-        sized.join(targets, F.col("source").eqNullSafe(F.col("of_source")))
-        .withColumn("rate", rate)
-        .select("row", "size", "source_size", "target", (whole + more.cast("long")).alias("copies"))
-    )
+    targets = targets.withColumn("rate", rate).withColumn("whole", F.floor("rate")).withColumnRenamed("source", "of_source")
+    if per_source.limit(BROADCAST_SOURCES + 1).count() <= BROADCAST_SOURCES:
+        targets = F.broadcast(targets)
+
+    def one_more(trial: Column) -> Column:
+        return unit_hash("draw", trial, seed=seed) < F.col("rate") - F.col("whole")
+
+    known = F.col("source").eqNullSafe(F.col("of_source"))
+    missed = [F.abs(F.sum(F.col("size") * (F.col("whole") + one_more(F.lit(t)).cast("long"))) - F.first("target")) for t in range(TRIALS)]
+    nearest = F.array_min(F.array(*[F.struct(m.alias("missed"), F.lit(t).alias("trial")) for t, m in enumerate(missed)]))["trial"]
+    trials = sizes.join(targets, known).groupBy(F.col("source").alias("of_source")).agg(nearest.alias("trial"))
+    targets = targets.join(trials.withColumnRenamed("of_source", "_of"), F.col("of_source").eqNullSafe(F.col("_of"))).drop("_of")
+
+    sized = docs.select(F.struct("*").alias("row"), F.col("source"), word_count(F.col("text")).alias("size"), draw.alias("draw"))
+    copies = (F.col("whole") + one_more(F.col("trial")).cast("long")).alias("copies")
+    return sized.join(targets, known).select("row", "size", "source_size", "target", copies)
 
 
 def mix(docs: DataFrame, **settings) -> DataFrame:

@@ -48,6 +48,15 @@ def test_mix_repeats_whole_rows_and_reruns_agree(documents):
     assert mix(docs).columns == docs.columns
 
 
+def test_sources_come_near_their_targets(spark, odd):
+    rows = repetitions(spark.read.parquet(f"{odd}/documents.parquet")).collect()
+    taken, targets = {}, {}
+    for r in rows:
+        taken[r.row.source] = taken.get(r.row.source, 0) + r.size * r.copies
+        targets[r.row.source] = r.target
+    assert all(abs(taken[s] - t) <= 0.1 * t for s, t in targets.items()), [(s, taken[s], t) for s, t in targets.items()]
+
+
 def test_odd_rows(documents, spark):
     docs = documents((1, None), (None, " \t\n"), (2, "a b", None), (2, "a b", None), (3, "x\u00a0y z" * 50_000, "rate"))
     out = repetitions(docs.selectExpr("*", "1 as size", "'k' as target")).collect()

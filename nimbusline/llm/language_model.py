@@ -7,7 +7,8 @@ The documents are dealt to shelves of bounded size.  A shelf lists each of its
 n-grams once, with its count, and sends every part of the list to the hash
 partition that owns it.  A partition adds up what all shelves sent and answers
 each in its own order.  So an n-gram weighs one entry a shelf, however often it
-occurs, and the sums per document are made where the texts already are.
+occurs, and the sums per document are made where the texts already are.  The
+lists are sorted, so only the gaps between hashes are sent, compressed.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from math import ceil
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -37,8 +39,26 @@ LEAST_COUNT = 2
 #: shelves fewer entries are sent.
 SHELF_BYTES = 8 << 20
 
-#: Bytes of an n-gram's hash that are sent; its partition tells more bits.
-KEY_BYTES = 6
+#: Shelves' worth of n-grams that one hash partition adds up.  With fewer
+#: partitions than shelves, fewer and longer lists are sent.
+SHELVES_A_PARTITION = 3
+
+#: Bits that tell apart the n-grams of a shelf's worth.  A hash has these and
+#: as many more as it takes to number the shelves, 64 at most, so a mix-up
+#: stays as unlikely (about one n-gram in 10^8) while the corpus grows.
+SHELF_BITS = 48
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """Numbers below 2^64, compressed byte by byte: all lowest bytes first, and
+    so on.  The high bytes of small numbers are alike and take no room."""
+    return zstandard.ZstdCompressor(level=1).compress(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes())
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    """The numbers that :func:`packed` was given."""
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), dtype=np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view("<u8").ravel()
 
 
 class _WordHashes(dict):
@@ -53,10 +73,10 @@ class Grams:
     """All n-grams of a shelf's texts.
 
     ``hashes[k]`` holds for each word the (k+1)-gram that ends in it; ``whole``
-    says if the text has that many words before.
+    says if the text has that many words before.  Hashes have ``bits`` bits.
     """
 
-    def __init__(self, texts: Iterable[str | None], order: int):
+    def __init__(self, texts: Iterable[str | None], order: int, bits: int = 64):
         known, words, lengths = _WordHashes(), [], []
         for text in texts:
             found = (text or "").encode("utf-8", "surrogatepass").lower().split()
@@ -71,6 +91,7 @@ class Grams:
             mixed = (mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
             self.hashes.append(mixed ^ mixed >> np.uint64(32))
             self.whole.append(place >= k)
+        self.hashes = [h >> np.uint64(64 - bits) for h in self.hashes]
 
     def distinct(self, **extras):
         """Each n-gram's hash once, in order."""
@@ -106,32 +127,30 @@ def backoff_scores(docs: DataFrame, order: int = ORDER, least: int = LEAST_COUNT
     """
     size, words_in_all = docs.agg(F.sum(F.octet_length("text")), F.sum(word_count(F.col("text")))).first()
     shelves = max(1, ceil((size or 0) / SHELF_BYTES))
-    bounds = np.array([(part << 64) // shelves for part in range(shelves)], dtype=np.uint64)
+    partitions, bits = ceil(shelves / SHELVES_A_PARTITION), min(64, SHELF_BITS + shelves.bit_length())
+    bounds = np.array([(part << bits) // partitions for part in range(partitions)], dtype=np.uint64)
     words_in_all = words_in_all or 0
 
     def send(shelf: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        found, counts = Grams(rows["text"], order).distinct(return_counts=True)
+        found, counts = Grams(rows["text"], order, bits).distinct(return_counts=True)
         cuts = np.append(np.searchsorted(found, bounds), len(found))
-        keys, counts = found.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES], counts.astype("<f4")
-        parts = [(p, shelf[0], keys[a:b].tobytes(), counts[a:b].tobytes()) for p, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
-        return pd.DataFrame(parts, columns=["part", "shelf", "grams", "counts"])
+        parts = [(p, shelf[0], packed(np.diff(found[a:b], prepend=bounds[p])), packed(counts[a:b])) for p, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+        return pd.DataFrame(parts, columns=["part", "shelf", "gaps", "counts"])
 
     def add_up(rows: pd.DataFrame) -> pd.DataFrame:
-        sent = np.frombuffer(b"".join(rows["grams"]), dtype=np.uint8).reshape(-1, KEY_BYTES)
-        keys = np.zeros((len(sent), 8), dtype=np.uint8)
-        keys[:, :KEY_BYTES] = sent
-        _, where = np.unique(keys.view("<u8").ravel(), return_inverse=True)
-        totals = np.bincount(where, np.frombuffer(b"".join(rows["counts"]), dtype="<f4"))[where].astype("<f4")
-        cuts = np.cumsum(rows["counts"].map(len) // 4)[:-1]
-        return pd.DataFrame({"shelf": rows["shelf"], "part": rows["part"], "totals": [t.tobytes() for t in np.split(totals, cuts)]})
+        lists = [np.cumsum(unpacked(gaps), dtype=np.uint64) for gaps in rows["gaps"]]
+        _, where = np.unique(np.concatenate(lists), return_inverse=True)
+        totals = np.bincount(where, np.concatenate([unpacked(counts) for counts in rows["counts"]]))[where]
+        cuts = np.cumsum([len(grams) for grams in lists])[:-1]
+        return pd.DataFrame({"shelf": rows["shelf"], "part": rows["part"], "totals": [packed(t) for t in np.split(totals, cuts)]})
 
     def score(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        totals = np.frombuffer(b"".join(answers.sort_values("part")["totals"]), dtype="<f4")
-        grams = Grams(rows["text"], order)
+        totals = np.concatenate([np.empty(0), *map(unpacked, answers.sort_values("part")["totals"])])
+        grams = Grams(rows["text"], order, bits)
         return pd.DataFrame({"doc_id": rows["doc_id"].astype("Int64"), "n_words": grams.lengths, "log_score": grams.scores(totals, words_in_all, least, backoff)})
 
     shelved = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shelves)).cast("int").alias("shelf"))
-    sent = shelved.groupBy("shelf").applyInPandas(send, "part int, shelf int, grams binary, counts binary")
+    sent = shelved.groupBy("shelf").applyInPandas(send, "part int, shelf int, gaps binary, counts binary")
     answers = sent.groupBy("part").applyInPandas(add_up, "shelf int, part int, totals binary")
     scores = shelved.groupBy("shelf").cogroup(answers.groupBy("shelf")).applyInPandas(score, "doc_id long, n_words long, log_score double")
     return scores.withColumn("mean_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))

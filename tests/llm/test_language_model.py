@@ -4,10 +4,11 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from nimbusline.llm import language_model
-from nimbusline.llm.language_model import backoff_scores
+from nimbusline.llm.language_model import backoff_scores, packed, unpacked
 
 
 def by_hand(texts, order, least=2, backoff=0.4):
@@ -40,6 +41,13 @@ def test_scores_match_counters(documents, monkeypatch, order):
         assert (rows[i].mean_score is None) == (words == 0)
 
 
+def test_packed_numbers_come_back():
+    for numbers in ([], [0], [2**64 - 1, 0, 255, 256], range(5000)):
+        numbers = np.array(numbers, dtype=np.uint64)
+        assert (unpacked(packed(numbers)) == numbers).all()
+    assert len(packed(np.arange(5000) % 7)) < 5000
+
+
 def test_odd_rows(documents):
     docs = documents((None, "a b"), (None, "a b"), (1, None)).selectExpr("*", "1 as shelf", "2 as n_words")
     rows = backoff_scores(docs).collect()

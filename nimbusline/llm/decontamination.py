@@ -11,20 +11,21 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nimbusline.llm.common import prepare
+from nimbusline.llm.common import prepare, stored
 from nimbusline.sources.tables import read_table
 
 #: Words in a window; a shorter item is a window of its own.
 WINDOW = 10
 
 #: Characters of benchmark text that one pass over the documents looks for.
-#: It bounds the search tables that every executor holds; a larger benchmark
-#: takes more passes.
+#: It bounds the search tables that the driver and every task hold; a larger
+#: benchmark takes more passes.
 PASS_CHARS = 2_000_000
 
 #: Lower-cases A-Z and turns ASCII characters that part words into spaces.
@@ -116,23 +117,23 @@ def _marker(items: list[tuple[str, str | None]], window: int):
     looked_for = searches(items, window)
 
     @F.pandas_udf(FOUND)
-    def mark(texts: pd.Series, before: pd.DataFrame) -> pd.DataFrame:
+    def mark(texts: pd.Series) -> pd.DataFrame:
         rows = []
-        for text, begins, ends, items_before in zip(texts, before["begins"], before["ends"], before["items"]):
-            document = words(text)
-            spans = [] if begins is None else list(zip(map(int, begins), map(int, ends)))
-            hit = set() if items_before is None else set(items_before)
-            for search in looked_for:
-                for start, item in search.find(document):
-                    spans.append((start, start + search.length))
-                    hit.add(item)
-            spans = merged(spans)
-            rows.append(([b for b, _ in spans], [e for _, e in spans], sorted(hit), len(document)))
+        for document in map(words, texts):
+            hits = [(start, start + search.length, item) for search in looked_for for start, item in search.find(document)]
+            spans = merged([(begin, end) for begin, end, _ in hits])
+            rows.append(([b for b, _ in spans], [e for _, e in spans], sorted({item for *_, item in hits}), len(document)))
         return pd.DataFrame(rows, columns=["begins", "ends", "items", "n_words"])
 
     return mark
 
 
+def _merged_spans(begins: pd.Series, ends: pd.Series) -> pd.DataFrame:
+    """The spans of each row, from several passes, as disjoint ones."""
+    spans = [merged(list(zip(b.tolist(), e.tolist()))) for b, e in zip(begins, ends)]
+    return pd.DataFrame({"begins": [[b for b, _ in s] for s in spans], "ends": [[e for _, e in s] for s in spans]})
+
+
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """Where benchmark items occur in each document.
 
@@ -142,11 +143,25 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW)
     or empty text has no words and no hits, and a null or empty item no
     windows.  Repeated items count once; items without an id share an empty
     name.  An empty benchmark hits nothing.
+
+    A benchmark of several passes is searched for pass by pass.  Each pass
+    writes what it found before the next one builds its search tables, so no
+    process ever holds those of two passes.
     """
-    found = docs.select(F.struct("*").alias("row"), F.lit(None).cast(f"struct<{FOUND.replace(' array', ':array').replace(' long', ':long')}>").alias("found"))
-    for items in _passes(benchmark):
-        found = found.select("row", _marker(items, window)("row.text", "found").alias("found"))
-    return found
+    rows, passes = docs.select(F.struct("*").alias("row")), _passes(benchmark)
+    first, second = next(passes), next(passes, None)
+    if second is None:
+        return rows.select("row", _marker(first, window)("row.text").alias("found"))
+    rows = stored(rows.withColumn("at", F.monotonically_increasing_id()), "searched")
+    found = stored(rows.select("at", _marker(first, window)("row.text").alias("found")), "hits")
+    for items in chain([second], passes):
+        hits = rows.select("at", _marker(items, window)("row.text").alias("found"))
+        found = found.union(stored(hits.where(F.size("found.items") > 0), "hits"))
+    every = [F.flatten(F.collect_list(f"found.{c}")).alias(c) for c in ("begins", "ends", "items")]
+    join_spans = F.pandas_udf(_merged_spans, "begins array<long>, ends array<long>")
+    found = found.groupBy("at").agg(*every, F.max("found.n_words").alias("n_words")).withColumn("spans", join_spans("begins", "ends"))
+    whole = F.struct("spans.begins", "spans.ends", F.array_sort(F.array_distinct("items")).alias("items"), "n_words")
+    return rows.join(found.select("at", whole.alias("found")), "at").select("row", "found")
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:

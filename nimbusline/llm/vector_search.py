@@ -1,8 +1,8 @@
 """Exact top-k search by inner product with block-at-a-time pruning.
 
-The vectors are cut into ranges of ids, the blocks.  A block keeps the largest
-and smallest value of each component.  They bound what any of its vectors can
-score for a query.  A query visits the blocks from the highest bound down,
+The vectors are put in an order in which similar ones are neighbours, and cut
+into ranges of it, the blocks.  A block keeps the largest and smallest value of
+each component.  They bound what any of its vectors can score for a query.  A query visits the blocks from the highest bound down,
 scores all vectors of a block at once, and stops when the next bound is below
 its k-th best score, so no better match can be left.
 """
@@ -25,8 +25,12 @@ K = 5
 BLOCK = 256
 
 #: Components that a task holds of the searched vectors, and of the queries.
-SHARD_VALUES = 1 << 19
-LOT_VALUES = 1 << 18
+#: A vector is sent once for each lot of queries, so lots are large.
+SHARD_VALUES = 1 << 21
+LOT_VALUES = 1 << 22
+
+#: Queries that a task scores at once.
+QUERIES_AT_ONCE = 2048
 
 #: A component counts as floor(SCALE * component).
 SCALE = 256
@@ -50,25 +54,46 @@ def _matrix(rows: pd.DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
     return ids[order], values[order]
 
 
-def best_matches(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The k best (ids, scores) for each query; a score of -inf marks an empty
-    place.  ``ids`` rise."""
+def blocks_of(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order of the vectors, and where in it each block starts.
+
+    Too large a range is halved at the median of its most spread component, so
+    a block holds similar vectors and bounds their scores closely.  Within a
+    block the order is the given one.
+    """
+    done, open_ranges = [], [np.arange(len(vectors))]
+    while open_ranges:
+        rows = open_ranges.pop()
+        if len(rows) <= BLOCK:
+            done.append(np.sort(rows))
+            continue
+        widest = np.argmax(np.ptp(vectors[rows], axis=0))
+        halves = np.argpartition(vectors[rows, widest], len(rows) // 2)
+        open_ranges += [rows[halves[len(rows) // 2 :]], rows[halves[: len(rows) // 2]]]
+    return np.concatenate(done), np.cumsum([0, *map(len, done[:-1])])
+
+
+def best_matches(ids: np.ndarray, vectors: np.ndarray, starts: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """The k best (ids, scores) for each query, and how many blocks were scored
+    in all; a score of -inf marks an empty place.  Blocks begin at ``starts``,
+    and ``ids`` rise within each."""
     if np.abs(queries).sum(axis=1).max() * np.abs(vectors).max(initial=0) >= 2**53:
         vectors, queries = vectors.astype(np.longdouble), queries.astype(np.longdouble)  # exact for all scores that fit a long
-    starts = np.arange(0, len(ids), BLOCK)
+    ends = np.append(starts[1:], len(ids))
     highs, lows = np.maximum.reduceat(vectors, starts), np.minimum.reduceat(vectors, starts)
     bounds = np.maximum(queries, 0) @ highs.T + np.minimum(queries, 0) @ lows.T
     order = np.argsort(-bounds, axis=1, kind="stable")
     scores = np.full((len(queries), k), -np.inf, dtype=vectors.dtype)
-    found = np.zeros((len(queries), k), dtype=np.int64)
+    found, scored = np.zeros((len(queries), k), dtype=np.int64), 0
     for visit in range(len(starts)):
         block = order[:, visit]
         going = bounds[np.arange(len(queries)), block] >= scores[:, -1]
         if not going.any():
             break
+        scored += going.sum()
         for b in np.unique(block[going]):
             rows = np.flatnonzero(going & (block == b))
-            own = slice(b * BLOCK, (b + 1) * BLOCK)
+            own = slice(starts[b], ends[b])
             new = queries[rows] @ vectors[own].T
             new[query_ids[rows, None] == ids[own]] = -np.inf
             top = np.argsort(-new, axis=1, kind="stable")[:, :k]  # ids rise, so of equal scores the smaller id comes first
@@ -76,7 +101,7 @@ def best_matches(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
             all_ids = np.hstack([found[rows], ids[own][top]])
             top = np.lexsort((all_ids, -all_scores), axis=1)[:, :k]
             scores[rows], found[rows] = np.take_along_axis(all_scores, top, axis=1), np.take_along_axis(all_ids, top, axis=1)
-    return found, scores
+    return found, scores, int(scored)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -113,7 +138,11 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = K) -> DataFrame
         if searched.empty or asking.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
         query_ids, query_vectors = _matrix(asking, width)
-        found, scores = best_matches(*_matrix(searched, width), query_ids, query_vectors, k)
+        ids, values = _matrix(searched, width)
+        order, starts = blocks_of(values)
+        ids, values = ids[order], values[order]
+        parts = range(0, len(query_ids), QUERIES_AT_ONCE)
+        found, scores = map(np.concatenate, zip(*(best_matches(ids, values, starts, query_ids[p : p + QUERIES_AT_ONCE], query_vectors[p : p + QUERIES_AT_ONCE], k)[:2] for p in parts)))
         real = scores > -np.inf
         return pd.DataFrame({"query_id": np.repeat(query_ids, k)[real.ravel()], "vec_id": found[real], "score": scores[real].astype(np.int64)})
 

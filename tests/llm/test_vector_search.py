@@ -3,9 +3,11 @@
 import math
 import random
 
+import numpy as np
+
 from nimbusline.llm import vector_search
 from nimbusline.llm.common import prepare
-from nimbusline.llm.vector_search import top_matches, vector_search_job
+from nimbusline.llm.vector_search import best_matches, blocks_of, top_matches, vector_search_job
 
 SCHEMA = "vec_id long, embedding array<float>"
 
@@ -30,9 +32,24 @@ def test_matches_over_many_blocks_shards_and_lots(spark, monkeypatch):
     vectors = [(i, [x + rng.choice([0, 0, 0.125]) for x in centre[i // 300]]) for i in range(2500)]
     monkeypatch.setattr(vector_search, "SHARD_VALUES", 6000)
     monkeypatch.setattr(vector_search, "LOT_VALUES", 150)
+    monkeypatch.setattr(vector_search, "QUERIES_AT_ONCE", 7)
     assert found(spark, vectors, vectors[::50]) == by_hand(vectors, vectors[::50])
 
 
+def test_clustered_vectors_skip_most_blocks():
+    rng = np.random.default_rng(6)
+    centres = rng.integers(-200, 200, (40, 16))
+    vectors = (centres[rng.integers(0, 40, 20_000)] + rng.integers(-5, 6, (20_000, 16))).astype(float)
+    order, starts = blocks_of(vectors)
+    assert sorted(order) == list(range(20_000))
+    queries = vectors[:100]
+    found, scores, scored = best_matches(order, vectors[order], starts, np.arange(100), queries, 5)
+    exact = queries @ vectors.T
+    exact[np.arange(100), np.arange(100)] = -np.inf
+    assert (scores == -np.sort(-exact, axis=1)[:, :5]).all() and (found == np.argsort(-exact, axis=1, kind="stable")[:, :5]).all()
+    assert scored < 0.2 * 100 * len(starts)
+
+
 def test_odd_vectors(spark):
     odd = [(1, None), (None, [1.0, 1.0]), (2, [1.0, None]), (3, [float("nan"), 1.0]), (4, [float("-inf"), 1.0]), (5, []), (6, [1.0]), (7, [2.0**30, -(2.0**20)]), (8, [-1.0, 2.0**22, 3.0]), (8, [-1.0, 2.0**22, 3.0])]
     assert found(spark, odd, odd) == by_hand(odd, odd)

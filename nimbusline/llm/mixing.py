@@ -87,8 +87,10 @@ def repetitions(docs: DataFrame, cycle: tuple[int, ...] = WEIGHT_CYCLE, most_rep
     targets = source_targets(cyclic_weights(per_source, cycle), most_repeats)
     rate = F.when(F.col("source_size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(float(most_repeats)))).otherwise(F.lit(1.0))
     targets = targets.withColumn("rate", rate).withColumn("whole", F.floor("rate")).withColumnRenamed("source", "of_source")
-    if per_source.limit(BROADCAST_SOURCES + 1).count() <= BROADCAST_SOURCES:
-        targets = F.broadcast(targets)
+    few = per_source.limit(BROADCAST_SOURCES + 1).count() <= BROADCAST_SOURCES
+
+    def small(per_source: DataFrame) -> DataFrame:
+        return F.broadcast(per_source) if few else per_source
 
     def one_more(trial: Column) -> Column:
         return unit_hash("draw", trial, seed=seed) < F.col("rate") - F.col("whole")
@@ -96,12 +98,12 @@ def repetitions(docs: DataFrame, cycle: tuple[int, ...] = WEIGHT_CYCLE, most_rep
     known = F.col("source").eqNullSafe(F.col("of_source"))
     missed = [F.abs(F.sum(F.col("size") * (F.col("whole") + one_more(F.lit(t)).cast("long"))) - F.first("target")) for t in range(TRIALS)]
     nearest = F.array_min(F.array(*[F.struct(m.alias("missed"), F.lit(t).alias("trial")) for t, m in enumerate(missed)]))["trial"]
-    trials = sizes.join(targets, known).groupBy(F.col("source").alias("of_source")).agg(nearest.alias("trial"))
-    targets = targets.join(trials.withColumnRenamed("of_source", "_of"), F.col("of_source").eqNullSafe(F.col("_of"))).drop("_of")
+    trials = sizes.join(small(targets), known).groupBy(F.col("source").alias("of_source")).agg(nearest.alias("trial"))
+    targets = stored(targets.join(trials.withColumnRenamed("of_source", "_of"), F.col("of_source").eqNullSafe(F.col("_of"))).drop("_of"), "rates")
 
     sized = docs.select(F.struct("*").alias("row"), F.col("source"), word_count(F.col("text")).alias("size"), draw.alias("draw"))
     copies = (F.col("whole") + one_more(F.col("trial")).cast("long")).alias("copies")
-    return sized.join(targets, known).select("row", "size", "source_size", "target", copies)
+    return sized.join(small(targets), known).select("row", "size", "source_size", "target", copies)
 
 
 def mix(docs: DataFrame, **settings) -> DataFrame:

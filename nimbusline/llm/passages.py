@@ -48,8 +48,13 @@ MOST_GAP = 60
 #: Words looked at beyond both ends of a chain.
 MARGIN = 64
 
-#: Each differing word beyond a chain's end must be outweighed by equal ones.
-MISMATCH = 4
+#: How many equal words a differing one beyond a chain's end takes to outweigh.
+#: More would cut changed passages short at a change near their ends.
+MISMATCH = 1.5
+
+#: Where the gain has fallen so far below its best, a passage grows no further;
+#: else it could reach over other words into the next passage.
+MOST_LOSS = 10
 
 #: Most words that a text may have more than the other at one place there.
 SKIP = 3
@@ -163,14 +168,16 @@ def same_words(a: np.ndarray, b: np.ndarray) -> int:
     return len(a) - open_words.bit_count()
 
 
-def best_end(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
+def best_end(a: np.ndarray, b: np.ndarray) -> tuple[int, float]:
     """How many words two texts go on alike, read from here, and what they gain."""
     size = min(len(a), len(b))
     if not size:
         return 0, 0
     gain = np.cumsum(np.where(a[:size] == b[:size], 1, -MISMATCH))
+    lost = np.maximum.accumulate(np.maximum(gain, 0)) - gain > MOST_LOSS
+    gain = gain[: int(lost.argmax()) or size]
     best = int(gain.argmax())
-    return (best + 1, int(gain[best])) if gain[best] > 0 else (0, 0)
+    return (best + 1, float(gain[best])) if gain[best] > 0 else (0, 0)
 
 
 def grown(a: np.ndarray, b: np.ndarray) -> int:
@@ -188,7 +195,7 @@ def onward(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
             if x[p : p + 2] == y[q : q + 2] != []:
                 size, gain = best_end(a[i + p :], b[j + q :])
                 best = max(best, (gain - MISMATCH * max(p, q), i + p + size, j + q + size))
-        if not best[0]:
+        if best[0] <= 0:
             return i, j
         _, i, j = best
 

@@ -122,6 +122,19 @@ def test_changed_passages_are_found(documents):
     assert found == {(2 * i + 1, 2 * i) for i in range(len(kinds))}
 
 
+def test_nine_in_ten_short_passages_with_random_changes_are_found(documents):
+    rng, rows, pairs = random.Random(12), {}, 200
+    for i in range(pairs):
+        one = text(rng, 50)
+        other = list(one)
+        for k in rng.sample(range(50), 5):
+            other[k] = rng.choice([text(rng, 1)[0], f"{one[k]} {text(rng, 1)[0]}", ""])
+        rows |= {2 * i: " ".join(text(rng, 70) + one + text(rng, 70)), 2 * i + 1: " ".join(text(rng, 90) + other + text(rng, 70))}
+    found = {(r.doc_id, r.first_id) for r in repeated_passages(documents(*rows.items())).collect()}
+    assert found <= {(2 * i + 1, 2 * i) for i in range(pairs)}
+    assert len(found) >= 0.9 * pairs
+
+
 def test_common_phrases_do_not_hide_a_shared_passage(documents):
     rng = random.Random(11)
     passage = text(rng, 52)

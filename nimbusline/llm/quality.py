@@ -110,6 +110,18 @@ def _sample(ids: DataFrame, most: int) -> DataFrame:
     return ids.distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
 
 
+def _sampled_features(docs: DataFrame, chosen: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Features of the chosen good and unlabelled documents, a row for each."""
+
+    @F.pandas_udf("binary")
+    def described(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: features(t).tobytes(), na_action=None)
+
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("good", described("text")).collect()
+    good, mixed = (np.frombuffer(b"".join(sorted(r[1] for r in rows if r.good == kind)), dtype=np.float32).reshape(-1, FEATURES) for kind in (True, False))
+    return good, mixed
+
+
 def learn(docs: DataFrame, labels: DataFrame, prior: float | None = None) -> QualityModel:
     """Fit the classifier to at most ``MAX_POSITIVES`` documents labelled good
     and ``MAX_UNLABELLED`` documents taken without their labels.
@@ -127,12 +139,7 @@ def learn(docs: DataFrame, labels: DataFrame, prior: float | None = None) -> Qua
         _sample(open_ids, MAX_UNLABELLED).withColumn("good", F.lit(False))
     )
 
-    @F.pandas_udf("binary")
-    def described(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: features(t).tobytes(), na_action=None)
-
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("good", described("text")).collect()
-    good, mixed = (np.frombuffer(b"".join(sorted(bytes(r[1]) for r in rows if r.good == kind)), dtype=np.float32).reshape(-1, FEATURES) for kind in (True, False))
+    good, mixed = _sampled_features(docs, chosen)
     if not len(good) or not len(mixed):
         return QualityModel(np.zeros(FEATURES, dtype=np.float32), float(np.log(prior / (1 - prior))))
     return fit(good, mixed, prior)

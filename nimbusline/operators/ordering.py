@@ -72,10 +72,13 @@ def _bucket(order_col: str, bucket_size: int) -> Column:
 
 
 def even_bucket_size(df: DataFrame, order_col: str, rows: int = ROWS_PER_BUCKET) -> int:
-    """A bucket size at which buckets hold ``rows`` rows on average, however
-    densely the values of ``order_col`` lie."""
-    n, low, high = df.agg(F.count(order_col), F.min(order_col), F.max(order_col)).first()
-    return max(1, (int(high) - int(low)) * rows // n) if n else 1
+    """A bucket size at which buckets hold about ``rows`` rows.
+
+    It follows from how densely the middle half of the values lies, so that a
+    few values far off do not put all others into one bucket.
+    """
+    n, quartiles = df.agg(F.count(order_col), F.percentile_approx(order_col, [0.25, 0.75])).first()
+    return max(1, int(quartiles[1] - quartiles[0]) * 2 * rows // n) if n else 1
 
 
 def prior_max(

@@ -19,13 +19,13 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from nimbusline.operators.keyed import last_write_wins
-from nimbusline.operators.messages import celsius_rows, quarantine, split_records, with_data
+from nimbusline.operators.messages import celsius_rows, quarantine, split_records, with_data, with_reason
 from nimbusline.plans.ingest import read_keyed
 from nimbusline.schema import DEFAULT_KEYS, FLAT_COLUMNS, keyed_schema
 from nimbusline.session import prepare_stream, run_dir
 from nimbusline.sources.tables import MESSAGES, table_path
 from nimbusline.sources.topic import ARRIVAL, from_kafka, read_file_stream
-from nimbusline.streaming.log import TriggerLog, batch_path
+from nimbusline.streaming.log import Leftovers, TriggerLog, batch_path
 
 # How often a live stream refreshes, as the dashboard did.
 REFRESH = "2 seconds"
@@ -96,16 +96,23 @@ def start_ingest_with_quarantine(
     """Ingest the stream and set its rejects aside, parsing each record once.
 
     Every trigger writes a folder of its own below both paths, which a replayed
-    trigger overwrites.
+    trigger overwrites.  In between the parsed records lie in the shared folder,
+    where they are read in parts of bounded size, however large the topic's files are.
     """
+    spark = stream.sparkSession
+    staged = Leftovers(spark, grace=0)
 
     def write_both(batch: DataFrame, batch_id: int) -> None:
-        parsed = with_data(batch).persist()
+        folder = run_dir(spark, "parsed_records")
+        parsed = with_reason(with_data(batch))
+        staged.written.add(folder)
         try:
-            for part, path in zip(split_records(parsed), (log, rejects)):
+            parsed.write.parquet(folder)
+            for part, path in zip(split_records(spark.read.schema(parsed.schema).parquet(folder)), (log, rejects)):
                 part.write.mode("overwrite").parquet(batch_path(path, batch_id))
         finally:
-            parsed.unpersist()
+            staged.replace([folder])
+            staged.remove()
 
     writer = stream.writeStream.foreachBatch(write_both).option("checkpointLocation", checkpoint)
     return with_trigger(writer, available_now, interval).start()

@@ -46,8 +46,14 @@ def _of_value(value: Column, kind: T.DataType, path: str) -> Column:
 def _of_object(value: Column, schema: T.StructType, prefix: str) -> Column:
     names = F.map_keys(F.try_variant_get(value, "$", "map<string,variant>"))
     unknown = F.transform(F.filter(names, lambda name: ~name.isin(schema.names)), lambda name: _problem(F.concat(F.lit(prefix), name), UNKNOWN_FIELD))
-    known = [_of_value(F.try_variant_get(value, f"$.{f.name}", "variant"), f.dataType, prefix + f.name) for f in schema]
-    return F.flatten(F.array(unknown.cast(FOUND), *known))
+    known = [_of_member(value, f, prefix + f.name) for f in schema if not isinstance(f.dataType, T.StringType)]
+    return F.flatten(F.concat(F.array(unknown.cast(FOUND)), *known))
+
+
+def _of_member(value: Column, field: T.StructField, path: str) -> Column:
+    """The problems of one known member, in an array.  The lambda reads the member
+    once, however often its value is looked at."""
+    return F.transform(F.array(F.try_variant_get(value, f"$.{field.name}", "variant")), lambda v: _of_value(v, field.dataType, path))
 
 
 def schema_drift(messages: DataFrame, schema: T.StructType = OBSERVATION) -> DataFrame:
@@ -61,7 +67,8 @@ def schema_drift(messages: DataFrame, schema: T.StructType = OBSERVATION) -> Dat
     parsed = messages.select("seq", "msg_time", F.when(is_json_object(text), F.try_parse_json(text)).alias("payload"))
     # parsed once, whatever is read from it
     parsed = rows_with(parsed, "payload")
-    problems = parsed.select("seq", "msg_time", F.explode(F.array_distinct(_of_object(F.col("payload"), schema, ""))).alias("found"))
+    # an inner explode would look for the problems twice, first to drop records without any
+    problems = parsed.select("seq", "msg_time", F.explode_outer(F.array_distinct(_of_object(F.col("payload"), schema, ""))).alias("found")).where("found is not null")
     once = problems.groupBy("found", "seq").agg(F.min("msg_time").alias("first"), F.max("msg_time").alias("last"))
     counted = once.groupBy("found").agg(F.count("*").alias("n_messages"), F.min("first").alias("first_time"), F.max("last").alias("last_time"))
     return counted.select("found.*", "n_messages", "first_time", "last_time")

@@ -36,6 +36,16 @@ def test_lost_fields_and_values(spark):
     assert (rain.first_time.day, rain.last_time.day) == (1, 2)
 
 
+def test_payloads_are_searched_once(spark):
+    """No filter repeats the search for problems."""
+    prepare(spark)
+    topic = schema_drift(spark.range(5).selectExpr("id as seq", "timestamp_seconds(id) as msg_time", "cast(cast(id as string) as binary) as value"))
+    plan = topic._jdf.queryExecution().optimizedPlan().toString()
+    assert "schema_of_variant" in plan
+    assert [line for line in plan.splitlines() if "Filter" in line and "schema_of_variant" in line] == []
+    assert topic.collect() == []
+
+
 def km(a, b):
     """Great-circle distance by the haversine formula."""
     (lat1, lon1), (lat2, lon2) = [[radians(x) for x in p] for p in (a, b)]

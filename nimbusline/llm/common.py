@@ -14,23 +14,30 @@ UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 #: Rows that one Arrow batch carries to a Python worker; texts can be long.
 BATCH_ROWS = 1000
+BATCH_BYTES = 32 << 20
 
 
 def prepare(spark: SparkSession) -> None:
     """Settings for jobs that hand whole texts to Python workers."""
     enable_adaptive(spark)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     ship_package(spark)
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, group_bytes: int | None = None) -> DataFrame:
     """Write a frame once into the shared folder and read it back.
 
     Later steps then read the written rows instead of repeating the work, and
-    no lost executor can take them away.
+    no lost executor can take them away.  ``group_bytes`` is for rows of megabytes
+    each: a reader unpacks thousands of rows at once, but never more than a row
+    group, and a writer looks at the size of its row group only now and then.
     """
     path = run_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    writer = df.write
+    if group_bytes:
+        writer = writer.option("parquet.block.size", group_bytes).option("parquet.page.size.row.check.min", 1).option("parquet.page.size.row.check.max", 1)
+    writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -35,6 +35,9 @@ from nimbusline.sources.tables import read_table
 #: Characters of text in a block.  It bounds the memory of a task.
 BLOCK_CHARS = 2 << 20
 
+#: Bytes of aligned blocks that are written, and later read, together.
+GROUP_BYTES = 8 << 20
+
 #: Pieces that a task remembers before it starts anew.
 MOST_PIECES = 400_000
 
@@ -307,7 +310,7 @@ def align(docs: DataFrame, a_file: str, b_file: str, hashed: bool = False) -> Da
             yield block()
 
     blocks = docs.select("doc_id", "text").where("doc_id is not null").mapInPandas(in_blocks, BLOCKS)
-    return stored(blocks.withColumn("block", F.monotonically_increasing_id()), "aligned")
+    return stored(blocks.withColumn("block", F.monotonically_increasing_id()), "aligned", GROUP_BYTES)
 
 
 def linked_ids(blocks: DataFrame) -> DataFrame:

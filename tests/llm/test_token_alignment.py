@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from nimbusline.llm import token_alignment
@@ -89,6 +90,18 @@ def test_hashes_repeated_rows_and_empty_tables(documents):
     assert aligned_documents(align(docs.limit(0), *FILES)).collect() == []
 
 
+def test_blocks_are_read_a_few_at_a_time(documents, monkeypatch):
+    """However many blocks a task writes, no row group holds many of them."""
+    monkeypatch.setattr(token_alignment, "BLOCK_CHARS", 100)
+    monkeypatch.setattr(token_alignment, "GROUP_BYTES", 4000)
+    blocks = align(documents(*[(i, f"some text of its own {i} " * 5) for i in range(60)]).coalesce(1), *FILES)
+    files = [pq.ParquetFile(f.removeprefix("file://")).metadata for f in blocks.inputFiles()]
+    groups = [m.row_group(i).num_rows for m in files for i in range(m.num_row_groups)]
+    assert sum(groups) == blocks.count() == 60
+    assert max(groups) < 10
+    assert aligned_documents(blocks).count() == 60
+
+
 def test_products_match_dense_matrices():
     rng = np.random.default_rng(1)
     for _ in range(30):

@@ -36,14 +36,12 @@ def test_lost_fields_and_values(spark):
     assert (rain.first_time.day, rain.last_time.day) == (1, 2)
 
 
-def test_payloads_are_searched_once(spark):
-    """No filter repeats the search for problems."""
+def test_members_are_read_once(spark):
+    """However often a member's value is looked at."""
     prepare(spark)
-    topic = schema_drift(spark.range(5).selectExpr("id as seq", "timestamp_seconds(id) as msg_time", "cast(cast(id as string) as binary) as value"))
-    plan = topic._jdf.queryExecution().optimizedPlan().toString()
-    assert "schema_of_variant" in plan
-    assert [line for line in plan.splitlines() if "Filter" in line and "schema_of_variant" in line] == []
-    assert topic.collect() == []
+    topic = spark.range(5).selectExpr("id as seq", "timestamp_seconds(id) as msg_time", "cast(cast(id as string) as binary) as value")
+    plan = schema_drift(topic)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("$.humidity") == 1
 
 
 def km(a, b):

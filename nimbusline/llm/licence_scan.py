@@ -1,7 +1,7 @@
 """Find paragraphs that put a document under a known licence.
 
 A logistic regression over single words and word pairs, trained on licence
-notices and on paragraphs of the corpus itself, names the licence family.  How
+notices and on the paragraphs of the whole corpus, names the licence family.  How
 sure it must be is set on corpus paragraphs and on notices of other licences that
 it was not trained on.  A family counts only if the paragraph also holds most of one
 of its notices, and no words that name another version or variant.
@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,8 +35,9 @@ CONFIRMED = 0.8
 #: Words looked at before and after a line; the longest notice has fewer.
 AROUND = 40
 
-#: Documents whose paragraphs show the learner what is no licence.
-BACKGROUND_DOCUMENTS = 400
+#: The corpus paragraphs weigh at most this many times as much as the notices, or
+#: the few notices would count for nothing in a large corpus.
+BACKGROUND_WEIGHT = 40
 
 #: Share of background paragraphs that may pass for a licence.
 FALSE_ALARMS = 0.001
@@ -44,9 +45,6 @@ FALSE_ALARMS = 0.001
 #: The learner need not be surer than this, whatever the others look like.
 MOST_SURE = 0.9
 
-#: Buckets that terms are hashed into.
-TERM_BUCKETS = 1 << 14
-
 
 def terms(text: Column) -> Column:
     """The different words and word pairs of a text, in lower case."""
@@ -55,9 +53,11 @@ def terms(text: Column) -> Column:
     return F.transform(F.array(words), lambda w: F.array_distinct(F.concat(w, pairs(w))))[0]
 
 
-def _with_features(texts: DataFrame) -> DataFrame:
-    hasher = HashingTF(numFeatures=TERM_BUCKETS, binary=True, inputCol="terms", outputCol="features")
-    return hasher.transform(texts.withColumn("terms", terms(F.col("text"))))
+def _known_terms(notices: DataFrame) -> CountVectorizerModel:
+    """Turns terms into features: which of the notices' terms a text has.  Other
+    words can't tell licences apart, and so the features of a corpus stay small."""
+    known = notices.select(F.explode(terms(F.col("text"))).alias("term")).distinct().collect()
+    return CountVectorizerModel.from_vocabulary(sorted(r.term for r in known), "terms", "features", binary=True)
 
 
 def paragraphs(docs: DataFrame) -> DataFrame:
@@ -90,9 +90,10 @@ def _table(spark: SparkSession, rows: Sequence[tuple[str, str]]) -> DataFrame:
 
 @dataclass(frozen=True)
 class LicenceModel:
-    """The trained learner, its families by class number, the chance from which
-    a family counts, and the notices to compare with."""
+    """The terms it looks at, the trained learner, its families by class number, the
+    chance from which a family counts, and the notices to compare with."""
 
+    known: CountVectorizerModel
     learner: LogisticRegressionModel
     families: tuple[str, ...]
     least: float
@@ -100,10 +101,10 @@ class LicenceModel:
 
     def judge(self, texts: DataFrame) -> DataFrame:
         """Add family, chance and likeness to rows with the column text."""
-        judged = self.learner.transform(_with_features(texts))
-        known = F.slice(vector_to_array("probability"), 2, len(self.families) - 1)
+        judged = self.learner.transform(self.known.transform(texts.withColumn("terms", terms(F.col("text")))))
+        chances = F.slice(vector_to_array("probability"), 2, len(self.families) - 1)
         names = F.array(*map(F.lit, self.families[1:]))
-        judged = judged.withColumn("chance", F.array_max(known)).withColumn("guess", names[F.array_position(known, F.array_max(known)).cast("int") - 1])
+        judged = judged.withColumn("chance", F.array_max(chances)).withColumn("guess", names[F.array_position(chances, F.array_max(chances)).cast("int") - 1])
         notices = _table(texts.sparkSession, [(f, t) for f, notes in self.templates.items() for t in notes])
         notices = notices.groupBy("family").agg(F.collect_list(terms(F.col("text"))).alias("notices")).withColumnRenamed("family", "guess")
         likeness = F.array_max(F.transform("notices", lambda n: F.size(F.array_intersect(n, F.col("terms"))) / F.size(n)))
@@ -117,25 +118,32 @@ class LicenceModel:
 
 
 def train(docs: DataFrame, templates: Mapping[str, Sequence[str]] = TEMPLATES) -> LicenceModel:
-    """Learn the families from their notices, and what is none of them from at
-    most ``BACKGROUND_DOCUMENTS`` documents without any licence word."""
+    """Learn the families from their notices, and what is none of them from every
+    paragraph of the documents without a licence word.
+
+    One half of these paragraphs trains the learner, the other half tells how sure
+    it must be.
+    """
     spark = docs.sparkSession
     families = (UNKNOWN, *sorted(templates))
-    chosen = docs.select("doc_id").where("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(BACKGROUND_DOCUMENTS)
-    background = paragraphs(docs.join(F.broadcast(chosen), "doc_id", "left_semi")).where(~F.col("text").rlike(LICENCE_WORDS))
-    background = background.select(F.lit(UNKNOWN).alias("family"), "text", (F.xxhash64("text") % 2 == 0).alias("trained"))
     half = len(OTHERS) // 2
     notices = _table(spark, [(f, t) for f, notes in templates.items() for t in notes] + [(UNKNOWN, t) for t in OTHERS[:half]])
+    known = _known_terms(notices)
     held_out = _table(spark, [(UNKNOWN, t) for t in OTHERS[half:]])
-    # written first, so that the learner's single task reads the sample and not all documents
-    rows = stored(notices.withColumn("trained", F.lit(True)).union(held_out.withColumn("trained", F.lit(False))).union(background), "licence_sample")
-    rows = _with_features(rows)
-    rows = rows.withColumn("label", (F.array_position(F.array(*map(F.lit, families)), F.col("family")) - 1).cast("double"))
-    learner = LogisticRegression(maxIter=40, regParam=1e-3, elasticNetParam=0.1, family="multinomial").fit(rows.where("trained").select("label", "features").coalesce(1))
+    background = docs.select(F.lit(UNKNOWN).alias("family"), F.explode(F.split("text", "\n")).alias("text")).where(~F.col("text").rlike(LICENCE_WORDS))
+    rows = notices.withColumn("trained", F.lit(True)).union(held_out.withColumn("trained", F.lit(False)))
+    rows = rows.union(background.withColumn("trained", F.xxhash64("text") % 2 == 0))
+    label = (F.array_position(F.array(*map(F.lit, families)), F.col("family")) - 1).cast("double").alias("label")
+    rows = rows.select(label, "trained", F.col("text").rlike(LICENCE_WORDS).alias("speaks"), terms(F.col("text")).alias("terms"))
+    # written first, as the learner reads them once for each of its steps
+    rows = stored(known.transform(rows).drop("terms"), "licence_features")
+    sizes = {r.speaks: r["count"] for r in rows.where("trained").groupBy("speaks").count().collect()}
+    weight = min(1.0, BACKGROUND_WEIGHT * sizes[True] / sizes.get(False, 1))
+    trained = rows.where("trained").select("label", "features", F.when(F.col("speaks"), 1.0).otherwise(weight).alias("weight"))
+    learner = LogisticRegression(maxIter=40, regParam=1e-3, elasticNetParam=0.1, family="multinomial", weightCol="weight").fit(trained)
     chance = F.array_max(F.slice(vector_to_array("probability"), 2, len(families) - 1))
-    speaks = F.col("text").rlike(LICENCE_WORDS)
-    unseen = learner.transform(rows.where("not trained")).groupBy(speaks).agg(F.percentile_approx(chance, 1 - FALSE_ALARMS)).collect()
-    return LicenceModel(learner, families, min(MOST_SURE, max([0.5, *(r[1] for r in unseen)])), templates)
+    unseen = learner.transform(rows.where("not trained")).groupBy("speaks").agg(F.percentile_approx(chance, 1 - FALSE_ALARMS)).collect()
+    return LicenceModel(known, learner, families, min(MOST_SURE, max([0.5, *(r[1] for r in unseen)])), templates)
 
 
 def _is_another(family: Column, line: Column, around: Column) -> Column:

@@ -119,18 +119,24 @@ class TriggerLog:
         rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         return rows if files else rows.drop("_metadata")
 
+    def _deal(self, rows: DataFrame) -> DataFrame:
+        """Bring the rows of each file to be written together: a day, or a piece of a
+        day that is too large for one file.  Every task gets the list of days with
+        their number of pieces, so that the rows move only once and a large day never
+        lies in one task."""
+        by_file = rows.groupBy(DAY, F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("bytes")).count()
+        by_file = by_file.withColumn("bytes", F.col("bytes") * F.col("count") / F.sum("count").over(Window.partitionBy("file")))
+        pieces = by_file.groupBy(F.col(DAY).alias("_day")).agg((F.sum("bytes") / FILE_BYTES).cast("int").alias("_more"))
+        dealt = rows.drop("_metadata").join(F.broadcast(pieces), F.col(DAY).eqNullSafe(F.col("_day")))
+        return dealt.withColumn("_piece", F.pmod(F.xxhash64(self.sort_by[0]), F.col("_more") + 1)).repartition(DAY, "_piece")
+
     def compact(self) -> None:
         """Merge all rows so far into few files a day; a station's rows of a day
         lie together.  Without new triggers there is nothing to do."""
         merge, batches = self._folders()
         if not batches:
             return
-        rows = self.read(files=True)
-        by_file = rows.groupBy(DAY, F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("bytes")).count()
-        by_file = by_file.withColumn("bytes", F.col("bytes") * F.col("count") / F.sum("count").over(Window.partitionBy("file")))
-        pieces = by_file.groupBy(F.col(DAY).alias("_day")).agg((F.sum("bytes") / FILE_BYTES).cast("int").alias("_more"))
-        dealt = rows.drop("_metadata").join(pieces, F.col(DAY).eqNullSafe(F.col("_day")))
-        dealt = dealt.withColumn("_piece", F.pmod(F.xxhash64(self.sort_by[0]), F.col("_more") + 1)).repartition(DAY, "_piece")
+        dealt = self._deal(self.read(files=True))
         folder = os.path.join(self.path, MERGED, f"upto={batches[-1][0]}-{uuid.uuid4().hex[:8]}")
         writer = dealt.select(*self.schema.names).sortWithinPartitions(DAY, *self.sort_by).write.partitionBy(DAY)
         writer.option(f"parquet.bloom.filter.enabled#{self.sort_by[0]}", "true").parquet(folder)

@@ -49,6 +49,23 @@ def test_readers_see_each_row_once_whatever_is_merged(spark, log):
     assert log.read().count() == len(want) + 1
 
 
+def test_a_merge_moves_the_rows_once(spark, log, monkeypatch):
+    """Also where the log is too large for Spark to see that its list of days is short."""
+    dealt = []
+    deal = log._deal
+    monkeypatch.setattr(log, "_deal", lambda rows: dealt.append(deal(rows)) or dealt[-1])
+    want = rows_of(log.read())
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        log.compact()
+        plan = dealt[0]._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert rows_of(log.read()) == want
+
+
 def test_replaced_folders_of_this_run_go_and_others_stay(spark, log):
     want = rows_of(log.read())
     os.makedirs(os.path.join(log.path, MERGED, "upto=7-broken"))  # a merge that was interrupted
